@@ -316,3 +316,84 @@ def film_record_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         )
         .filter((F.col("images") > 1) | (F.col("plots") > 1))
     )
+
+
+def similar_plot_pairs(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """Different films whose plots are near copies (word 3-shingle Jaccard
+    similarity >= ``threshold``), found by MinHash LSH and verified exactly."""
+    from reelflow.operators.similarity import similar_pairs, word_count
+
+    items = (
+        _records(spark, folder)
+        .select(film_key("title").alias("title_key"), "year", "plot")
+        .filter(
+            F.col("title_key").isNotNull() & (F.col("title_key") != "") & F.col("year").isNotNull()
+            & F.col("plot").isNotNull() & (word_count(F.col("plot")) >= 3)
+        )
+        .distinct()
+    )
+    pairs = similar_pairs(items, ["title_key", "year", "plot"], "plot", threshold)
+    different = ~((F.col("title_key_a") == F.col("title_key_b")) & (F.col("year_a") == F.col("year_b")))
+    return pairs.filter(different).select(
+        "title_key_a", "year_a", "plot_a", "title_key_b", "year_b", "plot_b", "similarity"
+    )
+
+
+# Reading, staging and delivering the snapshot ------------------------------------------
+
+
+SNAPSHOT_VIEW = "snapshot_records"
+
+
+def read_snapshot_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole snapshot table with its declared schema, in parallel splits,
+    also registered for SQL as ``snapshot_records``."""
+    df = _records(spark, folder)
+    df.createOrReplaceTempView(SNAPSHOT_VIEW)
+    return spark.table(SNAPSHOT_VIEW)
+
+
+def stage_snapshot_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the raw rows and the rows with decade as per-run Parquet files;
+    return the decade stage read back."""
+    from reelflow.sinks.files import stage
+    from reelflow.storage import run_dir
+
+    root = run_dir(spark, "stage")
+    raw = stage(_records(spark, folder), f"{root}/raw")
+    return stage(with_decade(raw), f"{root}/decade")
+
+
+def encode_index_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row with its decade as the JSON document the batch index gets,
+    null fields omitted."""
+    from reelflow.functions.records import document_json
+
+    rows = with_decade(_records(spark, folder))
+    return rows.select(document_json(rows, DOCUMENT_FIELDS, keep_nulls=False).alias("doc"))
+
+
+def index_batch_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every row with its decade to the batch index (no ids, null
+    fields omitted), written from the executors; return the added documents
+    read back."""
+    from reelflow.schema import BATCH_INDEX
+    from reelflow.sinks.index import SearchIndex
+    from reelflow.storage import new_run_id, shared_root
+
+    index = SearchIndex(f"{shared_root(spark)}/search_index")
+    path = index.append(with_decade(_records(spark, folder)).select(*DOCUMENT_FIELDS), BATCH_INDEX, new_run_id())
+    from reelflow.schema import DOCUMENT_SCHEMA
+
+    return spark.read.schema(DOCUMENT_SCHEMA).json(path)
+
+
+def publish_record_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every row as one keyless JSON message; return the messages
+    read back from the topic folder."""
+    from reelflow.sinks.topic import publish
+    from reelflow.storage import run_dir
+
+    path = run_dir(spark, "topic") + "/messages"
+    publish(_records(spark, folder), path, "text")
+    return spark.read.text(path)

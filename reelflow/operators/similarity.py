@@ -25,9 +25,9 @@ def shingles(text: Column, k: int = 3) -> Column:
     """Distinct word k-shingles of ``text`` (empty for fewer than k words)."""
     words = F.filter(F.split(F.lower(text), WORD_SPLIT), lambda w: w != F.lit(""))
     n = F.size(words)
-    starts = F.sequence(F.lit(0), n - k)
+    starts = F.sequence(F.lit(0), F.greatest(n - k, F.lit(0)))
     grams = F.transform(
-        starts, lambda i: F.concat_ws(" ", *[F.element_at(words, i + j + 1) for j in range(k)])
+        starts, lambda i: F.concat_ws(" ", *[F.try_element_at(words, i + j + 1) for j in range(k)])
     )
     return F.when(n >= k, F.array_sort(F.array_distinct(grams))).otherwise(F.array().cast("array<string>"))
 

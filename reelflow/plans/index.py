@@ -152,3 +152,23 @@ def index_delivery_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 def empty_index(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], INDEX_DOC_SCHEMA)
+
+
+UNINDEXED_SNAPSHOT_RECORDS_SQL = """
+WITH r AS (
+  SELECT title, image, year, rating, vote_count, plot, CAST(year - (year % 10) AS INTEGER) AS decade
+  FROM chart_records
+), k AS (SELECT title, image, year, rating, vote_count, plot, decade, count(*) AS n FROM r GROUP BY ALL),
+m AS (
+  SELECT title, image, year, rating, vote_count, plot, decade, count(*) AS n
+  FROM index_docs WHERE index_name = 'films_batch' GROUP BY ALL
+), d AS (
+  SELECT k.title, k.image, k.year, k.rating, k.vote_count, k.plot, k.decade, k.n - coalesce(m.n, 0) AS n
+  FROM k LEFT JOIN m
+    ON k.title IS NOT DISTINCT FROM m.title AND k.image IS NOT DISTINCT FROM m.image
+   AND k.year IS NOT DISTINCT FROM m.year AND k.rating IS NOT DISTINCT FROM m.rating
+   AND k.vote_count IS NOT DISTINCT FROM m.vote_count AND k.plot IS NOT DISTINCT FROM m.plot
+   AND k.decade IS NOT DISTINCT FROM m.decade
+)
+SELECT title, image, year, rating, vote_count, plot, decade FROM d, range(d.n) t(i) WHERE d.n > 0
+"""

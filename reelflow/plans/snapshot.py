@@ -397,3 +397,47 @@ def publish_record_messages(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "topic") + "/messages"
     publish(_records(spark, folder), path, "text")
     return spark.read.text(path)
+
+
+COLUMN_PROFILE_SQL = """
+SELECT 'title' AS column_name, count(*) AS rows, count(*) FILTER (WHERE title IS NULL) AS nulls,
+       count(*) FILTER (WHERE title = '') AS empties, count(DISTINCT title) AS distinct_values,
+       CAST(NULL AS DOUBLE) AS min_number, CAST(NULL AS DOUBLE) AS max_number, min(title) AS min_text, max(title) AS max_text
+FROM chart_records
+UNION ALL
+SELECT 'image', count(*), count(*) FILTER (WHERE image IS NULL), count(*) FILTER (WHERE image = ''),
+       count(DISTINCT image), NULL, NULL, min(image), max(image) FROM chart_records
+UNION ALL
+SELECT 'year', count(*), count(*) FILTER (WHERE year IS NULL), NULL, count(DISTINCT year),
+       min(year), max(year), NULL, NULL FROM chart_records
+UNION ALL
+SELECT 'rating', count(*), count(*) FILTER (WHERE rating IS NULL), NULL, count(DISTINCT rating),
+       min(rating) FILTER (WHERE NOT isnan(rating)), max(rating) FILTER (WHERE NOT isnan(rating)), NULL, NULL
+FROM chart_records
+UNION ALL
+SELECT 'vote_count', count(*), count(*) FILTER (WHERE vote_count IS NULL), NULL, count(DISTINCT vote_count),
+       min(vote_count), max(vote_count), NULL, NULL FROM chart_records
+UNION ALL
+SELECT 'plot', count(*), count(*) FILTER (WHERE plot IS NULL), count(*) FILTER (WHERE plot = ''),
+       count(DISTINCT plot), NULL, NULL, min(plot), max(plot) FROM chart_records
+"""
+
+PROFILE_DISAGREEMENTS_SQL = r"""
+WITH j AS (
+  SELECT title, image, year, rating, vote_count, plot,
+    (coalesce(title, 'Unknown') <> '' AND year BETWEEN 1900 AND 2025
+     AND (CASE WHEN rating IS NULL OR isnan(rating) THEN 0.0 ELSE rating END) BETWEEN 1.0 AND 10.0
+     AND vote_count >= 0 AND plot IS NOT NULL AND plot <> '' AND image IS NOT NULL AND image <> '') IS TRUE AS stream_valid,
+    NOT (
+      (title IS NULL OR title = '')
+      OR (rating IS NULL OR isnan(rating) OR rating < 0 OR rating > 10)
+      OR (year IS NULL OR year < 1900 OR year > 2025)
+      OR (vote_count IS NULL OR vote_count < 0)
+      OR (image IS NOT NULL AND NOT starts_with(image, 'http'))
+      OR (plot IS NOT NULL AND regexp_full_match(plot,
+            '[^\n\r\x{85}\x{2028}\x{2029}]{0,9}(\r\n|[\n\r\x{85}\x{2028}\x{2029}])?'))
+    ) AS batch_valid
+  FROM chart_records
+)
+SELECT * FROM j WHERE stream_valid <> batch_valid
+"""

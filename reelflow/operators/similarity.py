@@ -5,7 +5,7 @@
 2. Items with identical shingle sets form one class; similarity inside a
    class is exactly 1, so classes are compared once, not their members.
 3. Each class gets ``bands * rows`` MinHash values (one xxhash64 seed per
-   position, all JVM-side).  Classes sharing all ``rows`` values of any band
+   position, generated code, minimums by a partial aggregate).  Classes sharing all ``rows`` values of any band
    become candidates: an equi-join on (band, band hash).  With 20 bands of 5
    rows a pair of similarity 0.8 is found with probability 0.9996.
 4. Every candidate is verified with the exact Jaccard index of the two
@@ -18,22 +18,34 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from reelflow.storage import ensure_checkpoint_dir
 
-WORD_SPLIT = r"[^\p{L}\p{Nd}]+"
+WORD = r"[\p{L}\p{Nd}]+"
 
 
-def shingles(text: Column, k: int = 3) -> Column:
-    """Distinct word k-shingles of ``text`` (empty for fewer than k words)."""
-    words = F.filter(F.split(F.lower(text), WORD_SPLIT), lambda w: w != F.lit(""))
-    n = F.size(words)
-    starts = F.sequence(F.lit(0), F.greatest(n - k, F.lit(0)))
-    grams = F.transform(
-        starts, lambda i: F.concat_ws(" ", *[F.try_element_at(words, i + j + 1) for j in range(k)])
-    )
-    return F.when(n >= k, F.array_sort(F.array_distinct(grams))).otherwise(F.array().cast("array<string>"))
+def words(text: Column) -> Column:
+    """Maximal runs of letters and digits, lower-cased, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
 def word_count(text: Column) -> Column:
-    return F.size(F.filter(F.split(F.lower(text), WORD_SPLIT), lambda w: w != F.lit("")))
+    return F.size(words(text))
+
+
+def shingles_of(word_list: Column, k: int = 3) -> Column:
+    """Sorted distinct k-shingles of a word array (empty below k words).
+
+    The array is zipped with its shifted slices, so each row is walked a
+    fixed number of times; pass a column reference, not an expression.
+    """
+    length = F.greatest(F.size(word_list) - F.lit(k - 1), F.lit(0))
+    grams = F.slice(word_list, 1, length)
+    for j in range(1, k):
+        grams = F.zip_with(grams, F.slice(word_list, j + 1, length), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.array_sort(F.array_distinct(grams))
+
+
+def with_shingles(df: DataFrame, text: str, out: str = "shingles", k: int = 3) -> DataFrame:
+    """Add the word k-shingle set of column ``text`` as ``out``."""
+    return df.withColumn("_words", words(F.col(text))).withColumn(out, shingles_of(F.col("_words"), k)).drop("_words")
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -42,17 +54,22 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter.cast("double") / union.cast("double")
 
 
-def minhash_bands(sh: Column, bands: int, rows: int) -> Column:
-    """``bands`` band hashes, each over ``rows`` MinHash values of ``sh``.
+def minhash_bands(sets: DataFrame, key: str, bands: int, rows: int) -> DataFrame:
+    """(key, band, band hash) for every set in column ``key``.
 
-    MinHash position j is the smallest xxhash64(j, shingle); one nested
-    ``transform`` computes all positions, keeping generated code small.
+    MinHash position j of a set is the smallest xxhash64(shingle hash, j).
+    The sets are exploded to one row per shingle, the ``bands * rows``
+    seeded hashes are plain generated columns, and the minimums are one
+    grouped aggregate whose partial (map-side) step collapses each set
+    inside its task; only one row per set is shuffled.
     """
-    mins = F.transform(
-        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-        lambda j: F.array_min(F.transform(sh, lambda s: F.xxhash64(j, s))),
-    )
-    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice(mins, b * rows + 1, rows)))
+    n = bands * rows
+    shingle_rows = sets.select(key, F.explode(key).alias("_s"))
+    hashed = shingle_rows.select(key, F.xxhash64("_s").alias("_h"))
+    seeded = hashed.select(key, *[F.xxhash64("_h", F.lit(j)).alias(f"_m{j}") for j in range(n)])
+    mins = seeded.groupBy(key).agg(*[F.min(f"_m{j}").alias(f"_m{j}") for j in range(n)])
+    band_hashes = F.array(*[F.xxhash64(*[F.col(f"_m{b * rows + r}") for r in range(rows)]) for b in range(bands)])
+    return mins.select(key, F.posexplode(band_hashes).alias("_band", "_bh"))
 
 
 def similar_pairs(items: DataFrame, key: list[str], text: str, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
@@ -63,13 +80,12 @@ def similar_pairs(items: DataFrame, key: list[str], text: str, threshold: float
     # Both tables are read several times below; checkpointing them to the
     # shared folder computes each once and keeps the plan short.
     with_sets = (
-        items.select(*key, F.col(text).alias("_text"), shingles(F.col(text)).alias("_sh"))
+        with_shingles(items.select(*key, F.col(text).alias("_text")), "_text", "_sh")
         .filter(F.size("_sh") > 0)
         .checkpoint(eager=True)
     )
     classes = with_sets.select("_sh").distinct()
-    sig = classes.select("_sh", minhash_bands(F.col("_sh"), bands, rows).alias("_bands")).checkpoint(eager=True)
-    banded = sig.select("_sh", F.posexplode("_bands").alias("_band", "_bh"))
+    banded = minhash_bands(classes, "_sh", bands, rows).checkpoint(eager=True)
     a = banded.select(F.col("_sh").alias("sh_a"), "_band", "_bh")
     b = banded.select(F.col("_sh").alias("sh_b"), "_band", "_bh")
     candidates = (

@@ -38,8 +38,19 @@ def payload_text(value: Column | str = "value") -> Column:
 def parse_payload(text: Column) -> Column:
     """Struct of the six typed fields plus ``corrupt``."""
     typed = F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS)
-    corrupt = typed.isNull() | typed[_CORRUPT].isNotNull()
-    return F.struct(*[typed[f].alias(f) for f in RECORD_FIELDS], corrupt.alias("corrupt"))
+    rating = typed["rating"]
+    # Spark's JSON reader also turns the strings "NaN" and "Infinity" into
+    # doubles; a rating must be a JSON number (or a bare NaN), so a quoted one
+    # is a conversion failure.  Only rows whose rating came out NaN or
+    # infinite pay for the second look at the raw text.
+    special = F.isnan(rating) | (F.abs(rating) == F.lit(float("inf")))
+    quoted = F.when(
+        special, payload_fields(text)["rating"].isin("NaN", "Infinity", "-Infinity")
+    ).otherwise(F.lit(False))
+    corrupt = typed.isNull() | typed[_CORRUPT].isNotNull() | quoted
+    fields = [typed[f].alias(f) for f in RECORD_FIELDS]
+    fields[RECORD_FIELDS.index("rating")] = F.when(~quoted, rating).alias("rating")
+    return F.struct(*fields, corrupt.alias("corrupt"))
 
 
 def payload_fields(text: Column) -> Column:

@@ -17,8 +17,16 @@ from reelflow.schema import RECORD_FIELDS
 
 
 def encode_messages(records: DataFrame) -> DataFrame:
-    """One row per record: ``value``, the record as a JSON object text."""
-    return records.select(document_json(records, RECORD_FIELDS, keep_nulls=True).alias("value"))
+    """One row per record: ``value``, the record as a JSON object text.
+
+    Spark's JSON writer quotes a NaN or infinite double ("NaN"); a message's
+    rating must stay a number, so the rating token is written bare.  Quotes
+    inside string values are always escaped, so the pattern can only match
+    the rating key itself.
+    """
+    text = document_json(records, RECORD_FIELDS, keep_nulls=True)
+    bare = F.regexp_replace(text, r',"rating":"(NaN|Infinity|-Infinity)",', r',"rating":$1,')
+    return records.select(bare.alias("value"))
 
 
 def publish(records: DataFrame, path_or_topic: str, format: str = "text", options: dict | None = None) -> DataFrame:

@@ -62,11 +62,18 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
 
 def _keyed_valid(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows that had a title before filling, with their film key."""
-    return (
-        _valid(spark, folder)
-        .filter(~F.col("title_was_null"))
-        .withColumn("title_key", film_key("title"))
-    )
+    return _titled_valid(spark, folder).withColumn("title_key", film_key("title"))
+
+
+def _titled_valid(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid rows that had a title before filling (film key not yet added).
+
+    Film-level queries aggregate these by raw (title, year) first and key
+    the much smaller result, so the key's Python UDF runs once per distinct
+    title per task instead of once per message, and the hot film is
+    collapsed before any shuffle.
+    """
+    return _valid(spark, folder).filter(~F.col("title_was_null"))
 
 
 # Parsing -------------------------------------------------------------------------
@@ -185,11 +192,13 @@ def most_published_films(spark: SparkSession, folder: str, top: int = 20) -> Dat
     costs one partial row per task; the top-k is taken per task before the
     final merge (no global sort of all keys).
     """
-    parsed = parse_messages(_messages(spark, folder), keep=()).select(film_key("title").alias("title_key"), "year")
+    parsed = parse_messages(_messages(spark, folder), keep=()).filter(F.col("year").isNotNull())
+    per_title = parsed.groupBy("title", "year").agg(F.count("*").alias("n"))
     counts = (
-        parsed.filter(F.col("title_key").isNotNull() & (F.col("title_key") != "") & F.col("year").isNotNull())
+        per_title.withColumn("title_key", film_key("title"))
+        .filter(F.col("title_key").isNotNull() & (F.col("title_key") != ""))
         .groupBy("title_key", "year")
-        .agg(F.count("*").alias("messages"))
+        .agg(F.sum("n").alias("messages"))
     )
     order = [F.col("messages").desc(), F.col("title_key").asc(), F.col("year").asc()]
     best = counts.orderBy(*order).limit(top)
@@ -299,7 +308,19 @@ def merge_film_state(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 def upsert_latest_film_state(spark: SparkSession, folder: str) -> DataFrame:
     """The film table keyed by (title_key, year) with each film's latest state."""
-    return latest_film_state(_keyed_valid(spark, folder))
+    latest = F.max(F.struct("msg_time", "msg_partition", "msg_offset", *_STATE_FIELDS))
+    per_title = _titled_valid(spark, folder).groupBy("title", "year").agg(
+        latest.alias("l"), F.count("*").alias("n")
+    )
+    keyed = per_title.withColumn("title_key", film_key("title"))
+    agg = keyed.groupBy("title_key", "year").agg(F.max("l").alias("l"), F.sum("n").alias("observations"))
+    return agg.select(
+        "title_key",
+        "year",
+        *[F.col(f"l.{f}").alias(f) for f in _STATE_FIELDS],
+        F.col("l.msg_time").alias("updated_at"),
+        "observations",
+    )
 
 
 def top_rated_per_decade(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
@@ -319,10 +340,14 @@ def top_rated_per_decade(spark: SparkSession, folder: str, top: int = 10) -> Dat
 
 def film_vote_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Vote growth of each film between its first and last valid message."""
-    rows = _keyed_valid(spark, folder)
-    first = F.min(F.struct("msg_time", "msg_partition", "msg_offset", "vote_count"))
-    last = F.max(F.struct("msg_time", "msg_partition", "msg_offset", "vote_count"))
-    agg = rows.groupBy("title_key", "year").agg(first.alias("f"), last.alias("l"), F.count("*").alias("observations"))
+    obs = F.struct("msg_time", "msg_partition", "msg_offset", "vote_count")
+    per_title = _titled_valid(spark, folder).groupBy("title", "year").agg(
+        F.min(obs).alias("f"), F.max(obs).alias("l"), F.count("*").alias("n")
+    )
+    keyed = per_title.withColumn("title_key", film_key("title"))
+    agg = keyed.groupBy("title_key", "year").agg(
+        F.min("f").alias("f"), F.max("l").alias("l"), F.sum("n").alias("observations")
+    )
     return agg.select(
         "title_key",
         "year",
@@ -362,8 +387,10 @@ def rating_change_anomalies(
 
 def hourly_top_rated(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """Per UTC hour of producer time, the ``top`` best-rated films."""
-    rows = _keyed_valid(spark, folder).select(hour_start("msg_time").alias("window_start"), "title_key", "year", "rating", "vote_count")
-    best = rows.groupBy("window_start", "title_key", "year").agg(F.max(F.struct("rating", "vote_count")).alias("b"))
+    rows = _titled_valid(spark, folder).select(hour_start("msg_time").alias("window_start"), "title", "year", "rating", "vote_count")
+    per_title = rows.groupBy("window_start", "title", "year").agg(F.max(F.struct("rating", "vote_count")).alias("b"))
+    keyed = per_title.withColumn("title_key", film_key("title"))
+    best = keyed.groupBy("window_start", "title_key", "year").agg(F.max("b").alias("b"))
     w = Window.partitionBy("window_start").orderBy(
         F.col("b.rating").desc(), F.col("b.vote_count").desc(), F.col("title_key").asc(), F.col("year").asc()
     )
@@ -373,8 +400,9 @@ def hourly_top_rated(spark: SparkSession, folder: str, top: int = 10) -> DataFra
 
 def approx_distinct_films_hourly(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct films per UTC hour (HyperLogLog++, ~1% error)."""
-    rows = _keyed_valid(spark, folder)
-    return rows.groupBy(hour_start("msg_time").alias("window_start")).agg(
+    per_title = _titled_valid(spark, folder).select(hour_start("msg_time").alias("window_start"), "title", "year").distinct()
+    keyed = per_title.withColumn("title_key", film_key("title"))
+    return keyed.groupBy("window_start").agg(
         F.approx_count_distinct(F.struct("title_key", "year"), rsd).cast("double").alias("films_estimate")
     )
 

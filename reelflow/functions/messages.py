@@ -36,8 +36,15 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """Struct of the six typed fields plus ``corrupt``."""
-    typed = F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS)
+    """Struct of the six typed fields plus ``corrupt``.
+
+    For whole tables prefer ``parse_messages``, which parses each payload
+    once however many later expressions use the fields.
+    """
+    return _record_struct(F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS), text)
+
+
+def _record_struct(typed: Column, text: Column) -> Column:
     rating = typed["rating"]
     # Spark's JSON reader also turns the strings "NaN" and "Infinity" into
     # doubles; a rating must be a JSON number (or a bare NaN), so a quoted one
@@ -63,11 +70,17 @@ def payload_fields(text: Column) -> Column:
 
 
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic", "msg_partition", "msg_offset", "msg_time")) -> DataFrame:
-    """One row per message: the ``keep`` columns, the six fields and ``corrupt``."""
-    parsed = parse_payload(payload_text("value"))
-    return messages.select(*keep, parsed.alias("_p")).select(
-        *keep, *[F.col(f"_p.{f}").alias(f) for f in RECORD_FIELDS], F.col("_p.corrupt").alias("corrupt")
-    )
+    """One row per message: the ``keep`` columns, the six fields and ``corrupt``.
+
+    The payload is parsed once into a struct column and its fields are
+    expanded by a one-row ``inline`` generator.  The generator keeps the
+    optimizer from pushing later filters on the fields below it, where every
+    field reference would be replaced by its own copy of the parse.
+    """
+    text = payload_text("value")
+    staged = messages.select(*keep, F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS).alias("_typed"), text.alias("_text"))
+    record = _record_struct(F.col("_typed"), F.col("_text"))
+    return staged.select(*keep, F.inline(F.array(record)))
 
 
 def malformed_reason(value: Column | str = "value") -> Column:

@@ -85,3 +85,27 @@ def hourly_validity_counts(spark: SparkSession, folder: str) -> DataFrame:
     nothing is dropped.
     """
     return job.read_hourly_counts(spark, run_stream_job(spark, folder))
+
+
+def reprocess_into_index(
+    spark: SparkSession,
+    messages: DataFrame,
+    index,
+    start,
+    end,
+) -> str:
+    """Backfill: validate messages with start <= msg_time < end and write the
+    valid ones to the stream index, replacing only this interval's earlier
+    backfill.  Documents keep coordinate-derived ids, so a backfill next to
+    the live stream never duplicates a message under a second id.
+    """
+    from reelflow.plans.messages import COORDS, validated_messages
+    from reelflow.schema import STREAM_INDEX
+    from reelflow.sinks.index import document_id
+
+    window = messages.filter((F.col("msg_time") >= F.lit(start)) & (F.col("msg_time") < F.lit(end)))
+    docs = validated_messages(window).filter("valid").select(document_id(*COORDS).alias("doc_id"), *COORDS, *DOCUMENT_FIELDS)
+    label = f"{int(start.timestamp())}-{int(end.timestamp())}"
+    path = f"{index.root}/{STREAM_INDEX}/backfill={label}"
+    docs.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
+    return path

@@ -4,6 +4,7 @@
           -> valid rows:    stream search index, one document per message
           -> rejected rows: quarantine table with the rules each failed
           -> counts:        per micro-batch, per hour of producer time
+          -> film state:    latest state per film key, merged across batches
 
 The stream is read from the earliest offset.  All sinks are written inside
 one ``foreachBatch`` from a single persisted copy of the micro-batch, and
@@ -63,6 +64,10 @@ class StreamOutputs:
     def hourly_counts(self) -> str:
         return f"{self.root}/hourly_counts"
 
+    @property
+    def film_state(self) -> str:
+        return f"{self.root}/film_state"
+
 
 def message_stream(
     spark: SparkSession, source: str, format: str = "parquet", options: dict | None = None
@@ -132,6 +137,8 @@ def process_batch(batch: DataFrame, batch_id: int, outputs: StreamOutputs, last_
         )
         hourly.write.mode("overwrite").parquet(f"{outputs.hourly_counts}/batch_id={batch_id}")
 
+        film_state_partial(judged).write.mode("overwrite").parquet(f"{outputs.film_state}/batch_id={batch_id}")
+
         counts = batch.sparkSession.createDataFrame(
             [(int(totals["valid"]), int(totals["invalid"]))], "valid bigint, invalid bigint"
         )
@@ -140,6 +147,46 @@ def process_batch(batch: DataFrame, batch_id: int, outputs: StreamOutputs, last_
         judged.unpersist()
 
 
+_STATE = ["title", "image", "rating", "vote_count", "plot", "decade"]
+
+
+def film_state_partial(judged: DataFrame) -> DataFrame:
+    """Latest state and observation count per film key within one batch.
+
+    Pre-aggregated by raw title first, so the film key is computed once per
+    distinct title.
+    """
+    from reelflow.functions.records import film_key
+
+    latest = F.max(F.struct("msg_time", "msg_partition", "msg_offset", *_STATE))
+    titled = judged.filter(F.col("valid") & ~F.col("title_was_null"))
+    per_title = titled.groupBy("title", "year").agg(latest.alias("l"), F.count("*").alias("n"))
+    keyed = per_title.withColumn("title_key", film_key("title"))
+    return keyed.groupBy("title_key", "year").agg(F.max("l").alias("l"), F.sum("n").alias("n"))
+
+
+def read_film_state(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
+    """The keyed film table: every batch's partial state merged.
+
+    The latest message wins whatever batch it arrived in, so a late message
+    never overwrites a newer state, and because each batch's partial is
+    replaced on replay, re-running changes nothing.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(outputs.film_state)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame(
+            [], "title_key string, year int, title string, image string, rating double, vote_count int,"
+            " plot string, decade int, updated_at timestamp, observations bigint"
+        )
+    parts = spark.read.option("basePath", outputs.film_state).parquet(outputs.film_state + "/batch_id=*")
+    merged = parts.groupBy("title_key", "year").agg(F.max("l").alias("l"), F.sum("n").alias("observations"))
+    return merged.select(
+        "title_key", "year", *[F.col(f"l.{f}").alias(f) for f in _STATE],
+        F.col("l.msg_time").alias("updated_at"), F.col("observations").cast("bigint"),
+    )
+
+
 def run(
     spark: SparkSession,
     source: str,

@@ -105,3 +105,34 @@ def test_empty_batch_writes_nothing(spark, stream_run):
     job.process_batch(empty, 99, outputs)
     assert not os.path.exists(os.path.join(outputs.batch_counts, "batch_id=99"))
     assert not os.path.exists(os.path.join(outputs.quarantine, "batch_id=99"))
+
+
+def test_reprocess_interval_only(spark, sf001):
+    import datetime as dt
+
+    from reelflow.plans.stream import reprocess_into_index
+    from reelflow.sinks.index import SearchIndex
+    from reelflow.sources import tables
+
+    msgs = tables.topic_messages(spark, sf001)
+    lo = msgs.agg(F.min("msg_time")).first()[0]
+    start, end = lo + dt.timedelta(hours=12), lo + dt.timedelta(hours=36)
+    index = SearchIndex(tempfile.mkdtemp(prefix="backfill-"))
+    first = reprocess_into_index(spark, msgs, index, start, end)
+    other = reprocess_into_index(spark, msgs, index, end, end + dt.timedelta(hours=24))
+    again = reprocess_into_index(spark, msgs, index, start, end)
+    assert first == again and first != other
+    want = M.reprocess_time_range(spark, sf001, start, end)
+    got = spark.read.schema("title string, image string, year int, rating double, vote_count int, plot string, decade int").json(first)
+    assert _bag(got) == _bag(want) and want.count() > 0
+    assert os.path.exists(other)
+
+
+def test_film_state_matches_batch_upsert(spark, stream_run):
+    work, source, outputs, sizes = stream_run
+    from reelflow.functions.records import film_key
+
+    valid = M.validated_messages(spark.read.parquet(source)).filter("valid").filter(~F.col("title_was_null"))
+    want = M.latest_film_state(valid.withColumn("title_key", film_key("title")))
+    got = job.read_film_state(spark, outputs)
+    assert _bag(got.select(*want.columns)) == _bag(want)

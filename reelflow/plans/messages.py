@@ -211,8 +211,15 @@ def most_published_films(spark: SparkSession, folder: str, top: int = 20) -> Dat
 
 
 def valid_films_by_rating(spark: SparkSession, folder: str) -> DataFrame:
-    """Which incoming films are fit to index, with decade, best rated first."""
-    return _valid(spark, folder).select(*DOCUMENT_FIELDS).orderBy(F.col("rating").desc())
+    """Which incoming films are fit to index, with decade, best rated first.
+
+    Ratings take few distinct values, so a sort on rating alone would send
+    each rating to one range partition; the unique message coordinates break
+    ties (equal ratings may come in any order) and let the range partitioner
+    split a popular rating across tasks.
+    """
+    ordered = _valid(spark, folder).orderBy(F.col("rating").desc(), *COORDS)
+    return ordered.select(*DOCUMENT_FIELDS)
 
 
 def stream_valid_rows(spark: SparkSession, folder: str) -> DataFrame:

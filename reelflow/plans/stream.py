@@ -109,3 +109,9 @@ def reprocess_into_index(
     path = f"{index.root}/{STREAM_INDEX}/backfill={label}"
     docs.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
     return path
+
+
+def stream_film_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed film table the streaming job maintains: latest state per
+    (title_key, year) merged across micro-batches."""
+    return job.read_film_state(spark, run_stream_job(spark, folder))

@@ -136,3 +136,11 @@ def test_film_state_matches_batch_upsert(spark, stream_run):
     want = M.latest_film_state(valid.withColumn("title_key", film_key("title")))
     got = job.read_film_state(spark, outputs)
     assert _bag(got.select(*want.columns)) == _bag(want)
+
+
+def test_stream_film_state_query(spark, sf001):
+    from reelflow.plans.stream import stream_film_state
+
+    got = stream_film_state(spark, sf001)
+    want = M.upsert_latest_film_state(spark, sf001)
+    assert _bag(got.select(*want.columns)) == _bag(want)

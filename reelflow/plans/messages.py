@@ -296,23 +296,6 @@ def latest_film_state(valid_keyed: DataFrame) -> DataFrame:
     )
 
 
-def merge_film_state(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge newly computed film states into a keyed film table.
-
-    New films are inserted; a stored film changes only when the update is
-    later (by ``updated_at``); observations add up.  Merging the same updates
-    twice changes nothing only when the caller merges each batch once, which
-    the streaming job guarantees by keying its merges on the batch id.
-    """
-    cols = ["title_key", "year", *_STATE_FIELDS, "updated_at", "observations"]
-    both = current.select(*cols).unionByName(updates.select(*cols))
-    state = F.max(F.struct("updated_at", *_STATE_FIELDS))
-    merged = both.groupBy("title_key", "year").agg(state.alias("s"), F.sum("observations").alias("observations"))
-    return merged.select(
-        "title_key", "year", *[F.col(f"s.{f}").alias(f) for f in _STATE_FIELDS], F.col("s.updated_at").alias("updated_at"), "observations"
-    )
-
-
 def upsert_latest_film_state(spark: SparkSession, folder: str) -> DataFrame:
     """The film table keyed by (title_key, year) with each film's latest state."""
     latest = F.max(F.struct("msg_time", "msg_partition", "msg_offset", *_STATE_FIELDS))

@@ -51,9 +51,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         # one smaller neighbour, and that neighbour has none.
         pointers = e.filter(F.col("v") < F.col("u"))
         targets = pointers.select(F.col("v").alias("t")).distinct()
-        chained = pointers.join(targets, pointers["u"] == targets["t"], "left_semi")
-        forked = pointers.groupBy("u").count().filter(F.col("count") > 1)
-        if chained.isEmpty() and forked.isEmpty():
+        chained = pointers.join(targets, pointers["u"] == targets["t"], "left_semi").select("u")
+        forked = pointers.groupBy("u").count().filter(F.col("count") > 1).select("u")
+        if chained.unionByName(forked).isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")

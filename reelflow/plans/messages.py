@@ -422,43 +422,48 @@ def film_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster messages describing the same film.
 
     Messages with a non-empty title key are nodes; they link through equal
-    (title_key, year) or an equal non-empty image, transitively.  Every
-    message with the same film key or the same image is in one cluster
-    anyway, so the component search runs on the much smaller graph of
-    attribute values (film keys and images, linked when one message carries
-    both), and messages then take their attribute's component.  A cluster is
-    named by its smallest member's coordinates.
+    (title_key, year) or an equal non-empty image, transitively.  Messages
+    with the same (title, year, image) always share a cluster, so the work
+    runs on those combinations: each carries its smallest member, gets its
+    film key once, and links its film-key value to its image value.  The
+    component search runs on the graph of those attribute values, and the
+    messages join back once, on their combination, to take their cluster's
+    smallest member.  A node with neither a year nor an image is a cluster
+    of its own.
     """
     from reelflow.operators.components import connected_components
+    from reelflow.storage import ensure_checkpoint_dir
 
-    parsed = parse_messages(_messages(spark, folder), keep=("topic", "msg_partition", "msg_offset"))
-    nodes = parsed.select(*COORDS, film_key("title").alias("title_key"), "year", "image").filter(
-        F.col("title_key").isNotNull() & (F.col("title_key") != "")
-    )
+    ensure_checkpoint_dir(spark)
+    parsed = parse_messages(_messages(spark, folder), keep=tuple(COORDS)).select(*COORDS, "title", "year", "image")
+    member = F.struct(*COORDS)
+    combos = parsed.filter(F.col("title").isNotNull()).groupBy("title", "year", "image").agg(F.min(member).alias("_min"))
+    keyed = combos.withColumn("title_key", film_key("title")).filter(F.col("title_key") != "")
     film_attr = F.when(F.col("year").isNotNull(), F.concat(F.lit("f\u0000"), F.col("title_key"), F.lit("\u0000"), F.col("year").cast("string")))
     image_attr = F.when(F.col("image").isNotNull() & (F.col("image") != ""), F.concat(F.lit("i\u0000"), F.col("image")))
-    attrs = nodes.select(*COORDS, film_attr.alias("fa"), image_attr.alias("ia")).persist()
-    try:
-        edges = attrs.filter(F.col("fa").isNotNull() & F.col("ia").isNotNull()).select(F.col("fa").alias("u"), F.col("ia").alias("v")).distinct()
-        comps = connected_components(edges)
-        own = F.coalesce("fa", "ia")
-        placed = attrs.withColumn("_attr", own).join(comps.withColumnRenamed("node", "_attr"), "_attr", "left")
-        member = F.struct(*COORDS)
-        component = F.coalesce(F.col("component"), F.col("_attr"))
-        labelled = placed.withColumn("_comp", component)
-        attached = labelled.filter(F.col("_comp").isNotNull())
-        smallest = attached.groupBy("_comp").agg(F.min(member).alias("_min"))
-        clustered = attached.join(smallest, "_comp").select(*COORDS, "_min")
-        alone = labelled.filter(F.col("_comp").isNull()).select(*COORDS, member.alias("_min"))
-        out = clustered.unionByName(alone)
-        return out.select(
-            *COORDS,
-            F.col("_min.topic").alias("cluster_topic"),
-            F.col("_min.msg_partition").alias("cluster_partition"),
-            F.col("_min.msg_offset").alias("cluster_offset"),
-        ).checkpoint(eager=True)
-    finally:
-        attrs.unpersist()
+    attrs = keyed.select("title", "year", "image", "_min", film_attr.alias("fa"), image_attr.alias("ia")).checkpoint(eager=True)
+
+    edges = attrs.filter(F.col("fa").isNotNull() & F.col("ia").isNotNull()).select(F.col("fa").alias("u"), F.col("ia").alias("v")).distinct()
+    comps = connected_components(edges)
+    placed = attrs.withColumn("_attr", F.coalesce("fa", "ia")).join(comps.withColumnRenamed("node", "_attr"), "_attr", "left")
+    labelled = placed.withColumn("_comp", F.coalesce(F.col("component"), F.col("_attr")))
+    smallest = labelled.filter(F.col("_comp").isNotNull()).groupBy("_comp").agg(F.min("_min").alias("_cmin"))
+    clusters = labelled.join(smallest, "_comp", "left").select(
+        F.col("title").alias("_t"), F.col("year").alias("_y"), F.col("image").alias("_i"), "_cmin"
+    )
+    same = (
+        (parsed["title"] == clusters["_t"])
+        & parsed["year"].eqNullSafe(clusters["_y"])
+        & parsed["image"].eqNullSafe(clusters["_i"])
+    )
+    joined = parsed.join(clusters, same)
+    cluster = F.coalesce(F.col("_cmin"), member)
+    return joined.select(
+        *COORDS,
+        cluster["topic"].alias("cluster_topic"),
+        cluster["msg_partition"].alias("cluster_partition"),
+        cluster["msg_offset"].alias("cluster_offset"),
+    )
 
 
 def impute_missing_rating(spark: SparkSession, folder: str) -> DataFrame:

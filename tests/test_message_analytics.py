@@ -11,7 +11,7 @@ import pytest
 from reelflow.plans import index as IX
 from reelflow.plans import messages as M
 from tests.conftest import data_root
-from tests.message_reference import FIELDS, parse, stream_valid
+from tests.message_spec import FIELDS, parse, stream_valid
 from tests.test_chart_history import key
 
 EPOCH = dt.datetime(1970, 1, 1)

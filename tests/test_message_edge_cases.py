@@ -3,7 +3,7 @@
 import pytest
 
 from reelflow.functions.messages import malformed_reason, parse_messages
-from tests.message_reference import FIELDS, parse
+from tests.message_spec import FIELDS, parse
 
 # Made-up payloads for the test, covering the malformed shapes a producer sends.
 PAYLOADS = [

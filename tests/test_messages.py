@@ -6,10 +6,10 @@ import duckdb
 import pytest
 
 from reelflow.plans import messages as M
-from tests.message_reference import FIELDS, parse, stream_valid
+from tests.message_spec import FIELDS, parse, stream_valid
 
 
-def _reference(folder):
+def _expected(folder):
     rows = duckdb.sql(
         f"SELECT topic, msg_partition, msg_offset, value FROM read_parquet('{folder}/topic_messages.parquet')"
     ).fetchall()
@@ -19,7 +19,7 @@ def _reference(folder):
 @pytest.fixture(scope="module", params=["sf001", "odd"])
 def case(request):
     folder = request.getfixturevalue(request.param)
-    return folder, _reference(folder)
+    return folder, _expected(folder)
 
 
 def _same(a, b):
@@ -81,7 +81,7 @@ def test_field_type_errors(spark, case):
     assert got == dict(want)
 
 
-def test_valid_rows_match_reference(spark, case):
+def test_valid_rows_match_expected(spark, case):
     folder, ref = case
     want = sum(1 for f, *_ in ref.values() if stream_valid(f))
     got = M.valid_films_by_rating(spark, folder)

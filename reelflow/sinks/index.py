@@ -76,11 +76,3 @@ class SearchIndex:
             return spark.read.format(self.format).options(**{"es.resource": index_name, **self.options}).schema(schema).load()
         df = spark.read.schema(schema).option("basePath", self._path(index_name)).json(self._path(index_name) + "/*")
         return df.select(*[f.name for f in schema.fields])
-
-    def exists(self, spark: SparkSession, index_name: str) -> bool:
-        if self.format != "json":
-            return True
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._path(index_name))
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))

@@ -24,6 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelflow.operators import rules as R
@@ -101,14 +102,11 @@ def message_stream(
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
-    """File stream sources watch folders; a single file is watched through a
-    glob that matches only that file."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p) or not fs.getFileStatus(p).isFile():
-        return path
+    """File stream sources take folders or globs; a glob that matches only
+    the path itself accepts both a folder and a single Parquet file."""
     head, _, name = path.rstrip("/").rpartition("/")
+    if any(ch in name for ch in "[]*?{}"):
+        return path
     return f"{head}/[{name[0]}]{name[1:]}"
 
 
@@ -172,14 +170,14 @@ def read_film_state(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
     never overwrites a newer state, and because each batch's partial is
     replaced on replay, re-running changes nothing.
     """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(outputs.film_state)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    try:
+        parts = spark.read.option("basePath", outputs.film_state).parquet(outputs.film_state + "/batch_id=*")
+        parts.schema
+    except AnalysisException:
         return spark.createDataFrame(
             [], "title_key string, year int, title string, image string, rating double, vote_count int,"
             " plot string, decade int, updated_at timestamp, observations bigint"
         )
-    parts = spark.read.option("basePath", outputs.film_state).parquet(outputs.film_state + "/batch_id=*")
     merged = parts.groupBy("title_key", "year").agg(F.max("l").alias("l"), F.sum("n").alias("observations"))
     return merged.select(
         "title_key", "year", *[F.col(f"l.{f}").alias(f) for f in _STATE],
@@ -226,17 +224,22 @@ def read_index(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
          T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType())]
         + DOCUMENT_SCHEMA.fields
     )
-    if not outputs.index.exists(spark, STREAM_INDEX):
+    try:
+        df = outputs.index.read(spark, STREAM_INDEX, schema)
+        df.schema
+        return df
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    return outputs.index.read(spark, STREAM_INDEX, schema)
 
 
 def _read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    """All batch folders of one sink; a sink that was never written is empty."""
+    try:
+        df = spark.read.option("basePath", path).parquet(path + "/batch_id=*")
+        df.schema
+        return df
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", path).parquet(path + "/batch_id=*")
 
 
 def read_batch_counts(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:

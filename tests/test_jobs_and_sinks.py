@@ -180,3 +180,16 @@ def test_impute_query_only_missing_ratings(spark, sf001):
     out = M.impute_missing_rating(spark, sf001)
     assert out.filter(F.col("predicted_rating").isNull() | ~F.col("predicted_rating").between(0.0, 10.0)).count() == 0
     assert out.count() > 0
+
+
+def test_absent_outputs_read_as_empty(spark):
+    from reelflow.streaming import job
+
+    nowhere = tempfile.mkdtemp(prefix="absent-")
+    assert IX.index_document_count(spark, nowhere).first()["documents"] == 0
+    outputs = job.StreamOutputs(nowhere + "/never-run")
+    assert job.read_index(spark, outputs).count() == 0
+    assert job.read_batch_counts(spark, outputs).count() == 0
+    assert job.read_quarantine(spark, outputs).count() == 0
+    assert job.read_hourly_counts(spark, outputs).count() == 0
+    assert job.read_film_state(spark, outputs).count() == 0

@@ -60,7 +60,9 @@ def with_previous(
     w = Window.partitionBy(*group, _B).orderBy(*order)
     inner = rows.withColumn("_seq_prev", F.lag(F.struct(*fields)).over(w))
 
-    last = rows.groupBy(*group, _B).agg(F.max(F.struct(*fields)).alias("_seq_last"))
+    # The summary comes from the windowed rows, which are already partitioned
+    # by (group, bucket): no second scan of the input, no extra exchange.
+    last = inner.groupBy(*group, _B).agg(F.max(F.struct(*fields)).alias("_seq_last"))
     sw = Window.partitionBy(*group).orderBy(_B)
     boundary = last.select(*group, _B, F.lag("_seq_last").over(sw).alias("_seq_before"))
 
@@ -86,7 +88,7 @@ def with_running_max_before(
     w = Window.partitionBy(*group, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inner = rows.withColumn("_seq_in", F.max(value).over(w))
 
-    per_bucket = rows.groupBy(*group, _B).agg(F.max(value).alias("_seq_bmax"))
+    per_bucket = inner.groupBy(*group, _B).agg(F.max(value).alias("_seq_bmax"))
     sw = Window.partitionBy(*group).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     before = per_bucket.select(*group, _B, F.max("_seq_bmax").over(sw).alias("_seq_before"))
 

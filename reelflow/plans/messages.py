@@ -355,7 +355,13 @@ def rating_change_anomalies(
 ) -> DataFrame:
     """Consecutive valid observations of a film whose ratings differ by at
     least ``threshold`` (after rounding the change to one decimal)."""
-    rows = _keyed_valid(spark, folder).select(*COORDS, "msg_time", "title_key", "year", "rating")
+    from reelflow.storage import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    # The neighbour scan reads its input twice (rows and bucket summaries);
+    # checkpointing these few narrow columns once keeps the parse,
+    # validation and film key from running twice.
+    rows = _keyed_valid(spark, folder).select(*COORDS, "msg_time", "title_key", "year", "rating").checkpoint(eager=True)
     paired = with_previous(
         rows,
         group=["title_key", "year"],

@@ -14,10 +14,16 @@ from reelflow.storage import run_dir
 from reelflow.streaming import job
 
 
-def run_stream_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> job.StreamOutputs:
+#: Files per micro-batch when the topic table is a folder of Parquet files:
+#: keeps each batch, and the copy of it the job persists, bounded however
+#: large the table grows.
+FILES_PER_BATCH = 64
+
+
+def run_stream_job(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> job.StreamOutputs:
     """Run the streaming job over ``<folder>/topic_messages.parquet``."""
     outputs = job.StreamOutputs(run_dir(spark, "stream_job"))
-    opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    opts = {"maxFilesPerTrigger": str(max_files_per_trigger)}
     job.run(spark, f"{folder.rstrip('/')}/topic_messages.parquet", outputs, source_options=opts)
     return outputs
 

@@ -90,17 +90,23 @@ def message_stream(
             .options(**opts)
             .load()
         )
-        return raw.select(
-            "topic",
-            F.col("partition").alias("msg_partition"),
-            F.col("offset").alias("msg_offset"),
-            F.col("timestamp").alias("msg_time"),
-            F.col("key").alias("msg_key"),
-            "value",
-        )
+        return from_kafka_columns(raw)
     return spark.readStream.schema(MESSAGE_SCHEMA).format(format).options(**opts).load(_stream_path(spark, source))
 
 
+def from_kafka_columns(records: DataFrame) -> DataFrame:
+    """Kafka source rows (topic, partition, offset, timestamp, key, value) as
+    message columns."""
+    return records.select(
+        "topic",
+        F.col("partition").cast("int").alias("msg_partition"),
+        F.col("offset").cast("long").alias("msg_offset"),
+        F.col("timestamp").alias("msg_time"),
+        F.col("key").alias("msg_key"),
+        "value",
+    )
+
+
 def _stream_path(spark: SparkSession, path: str) -> str:
     """File stream sources take folders or globs; a glob that matches only
     the path itself accepts both a folder and a single Parquet file."""

@@ -193,3 +193,27 @@ def test_absent_outputs_read_as_empty(spark):
     assert job.read_quarantine(spark, outputs).count() == 0
     assert job.read_hourly_counts(spark, outputs).count() == 0
     assert job.read_film_state(spark, outputs).count() == 0
+
+
+def test_kafka_rows_become_messages(spark, sf001):
+    from reelflow.schema import MESSAGE_SCHEMA
+    from reelflow.streaming.job import from_kafka_columns
+
+    msgs = tables.topic_messages(spark, sf001)
+    as_kafka = msgs.select(
+        "topic", F.col("msg_partition").alias("partition"), F.col("msg_offset").alias("offset"),
+        F.col("msg_time").alias("timestamp"), F.col("msg_key").alias("key"), "value",
+    )
+    back = from_kafka_columns(as_kafka)
+    assert back.schema.simpleString() == MESSAGE_SCHEMA.simpleString()
+    assert back.exceptAll(msgs).count() == 0 and msgs.exceptAll(back).count() == 0
+
+
+def test_dedupe_keeps_one_and_deletes_the_rest(spark, odd):
+    docs = tables.index_docs(spark, odd)
+    kept = IX.dedupe_index_documents(spark, odd).select("doc_id")
+    deleted = IX.documents_to_delete(docs)
+    assert kept.join(deleted, "doc_id").count() == 0
+    assert kept.count() + deleted.count() == docs.count()
+    copies = IX.index_duplicate_documents(spark, odd).agg(F.sum(F.col("copies") - 1)).first()[0] or 0
+    assert deleted.count() == copies

@@ -156,7 +156,7 @@ def group_near_copies(
         F.col(doc_id).alias("doc_id"), with_fingerprint(F.col(text), shingle_words).alias("fp")
     ).checkpoint()
     prints = rows.groupBy("fp").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).checkpoint()
-    groups = connected_components(close_pairs(prints, prints.count(), max_distance))
+    groups = connected_components(close_pairs(prints, prints.count(), max_distance).checkpoint())
     joined = prints.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp")
     )

@@ -26,7 +26,12 @@ from reelflow.schema import RECORD_FIELDS, RECORD_SCHEMA
 _CORRUPT = "_corrupt_record"
 
 _TYPED_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_STRICT = {"allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **_STRICT}
+
+#: A rating given as a bare infinity, which JSON does not have but the reader takes.
+#: Inside a string value the quotes around the key would be escaped.
+_BARE_INFINITY = r'"rating"\s*:\s*[-+]?INF|"rating"\s*:\s*[-+]?Infinity'
 
 
 def payload_text(value: Column | str = "value") -> Column:
@@ -41,7 +46,11 @@ def parse_payload(text: Column) -> Column:
     For whole tables prefer ``parse_messages``, which parses each payload
     once however many later expressions use the fields.
     """
-    return _record_struct(F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS), text)
+    return _record_struct(_typed(text), text)
+
+
+def _typed(text: Column) -> Column:
+    return F.from_json(F.when(~text.rlike(_BARE_INFINITY), text), _TYPED_SCHEMA, _JSON_OPTIONS)
 
 
 def _record_struct(typed: Column, text: Column) -> Column:
@@ -52,7 +61,9 @@ def _record_struct(typed: Column, text: Column) -> Column:
     # infinite pay for the second look at the raw text.
     special = F.isnan(rating) | (F.abs(rating) == F.lit(float("inf")))
     quoted = F.when(
-        special, payload_fields(text)["rating"].isin("NaN", "Infinity", "-Infinity")
+        special, payload_fields(text)["rating"].isin(
+            "NaN", "Infinity", "+Infinity", "-Infinity", "INF", "+INF", "-INF"
+        )
     ).otherwise(F.lit(False))
     corrupt = typed.isNull() | typed[_CORRUPT].isNotNull() | quoted
     fields = [typed[f].alias(f) for f in RECORD_FIELDS]
@@ -66,7 +77,7 @@ def payload_fields(text: Column) -> Column:
     Null when the payload is not a JSON object.  Duplicate keys are kept, a
     JSON null value maps to null, and a bare NaN is accepted.
     """
-    return F.from_json(text, T.MapType(T.StringType(), T.StringType()))
+    return F.from_json(text, T.MapType(T.StringType(), T.StringType()), _STRICT)
 
 
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic", "msg_partition", "msg_offset", "msg_time")) -> DataFrame:
@@ -78,7 +89,7 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic", "msg_p
     field reference would be replaced by its own copy of the parse.
     """
     text = payload_text("value")
-    staged = messages.select(*keep, F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS).alias("_typed"), text.alias("_text"))
+    staged = messages.select(*keep, _typed(text).alias("_typed"), text.alias("_text"))
     record = _record_struct(F.col("_typed"), F.col("_text"))
     return staged.select(*keep, F.inline(F.array(record)))
 

@@ -34,7 +34,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(own).filter(F.col("u") != F.col("v"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node that has an edge to its component's smallest node.
 
     ``edges`` has columns ``u`` and ``v`` of one orderable type.  Returns
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = _symmetric(edges.select("u", "v").filter(F.col("u") != F.col("v")))
-    for _ in range(max_rounds):
+    while True:
         e = _symmetric(_large_star(e))
         e = _symmetric(_small_star(e)).checkpoint(eager=True)
         # Converged when the graph is a set of stars: every node has at most
@@ -55,8 +55,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         forked = pointers.groupBy("u").count().filter(F.col("count") > 1).select("u")
         if chained.unionByName(forked).isEmpty():
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     stars = e.filter(F.col("v") < F.col("u")).select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = stars.select(F.col("component").alias("node"), F.col("component")).distinct()
     return stars.unionByName(roots).distinct()

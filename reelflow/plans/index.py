@@ -41,7 +41,9 @@ def index_document_count(spark: SparkSession, folder: str) -> DataFrame:
     try:
         docs = _docs(spark, folder)
         docs.schema  # resolves the path
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         docs = None
     return count_index_documents(spark, docs)
 

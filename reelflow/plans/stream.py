@@ -112,7 +112,7 @@ def reprocess_into_index(
     window = messages.filter((F.col("msg_time") >= F.lit(start)) & (F.col("msg_time") < F.lit(end)))
     docs = validated_messages(window).filter("valid").select(document_id(*COORDS).alias("doc_id"), *COORDS, *DOCUMENT_FIELDS)
     label = f"{int(start.timestamp())}-{int(end.timestamp())}"
-    path = f"{index.root}/{STREAM_INDEX}/backfill={label}"
+    path = f"{index.root}/{STREAM_INDEX}/batch_id=backfill-{label}"
     docs.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
     return path
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import math
 from html.parser import HTMLParser
 
@@ -73,10 +74,8 @@ def _number(obj, path):
     if isinstance(x, (int, float)):
         return float(x)
     if isinstance(x, str):
-        try:
-            return float(x)
-        except ValueError:
-            return None
+        # Python's float() also takes "nan" and "infinity".
+        return float(x) if re.fullmatch(r"\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*", x) else None
     return None
 
 

@@ -54,3 +54,19 @@ def test_payload(parsed, i):
         a, b = got[f], fields[f]
         assert a == b or (a != a and b != b), (f, a, b)
     assert reasons[i] == reason
+
+
+def test_only_json_is_a_record(spark):
+    # Made-up payloads: text that lenient JSON readers take for JSON, and one that is.
+    payloads = [
+        b"{'title': 'Single', 'year': 1994}",
+        b'{"title": "A", "rating": Infinity}',
+        b'{"title": "A", "rating": -INF}',
+        b'{"title": "A", "rating": "+INF"}',
+        b'{"title": "\\"rating\\": INF", "rating": NaN}',
+    ]
+    df = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(payloads)], "topic string, msg_partition int, msg_offset bigint, value binary")
+    rows = parse_messages(df.withColumn("msg_time", df.msg_offset.cast("timestamp"))).orderBy("msg_offset").collect()
+    assert [r.corrupt for r in rows] == [True, True, True, True, False]
+    assert [r.title for r in rows] == [None, None, None, "A", '"rating": INF']
+    assert rows[3].rating is None and rows[4].rating != rows[4].rating

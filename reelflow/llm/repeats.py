@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reelflow.llm.texts import join_groups, read_table
-from reelflow.storage import ensure_checkpoint_dir
+from reelflow.storage import ensure_checkpoint_dir, run_dir
 
 LENGTH = 400
 #: Windows that can share an anchor; a power of two.
@@ -175,6 +175,13 @@ def _kept(text: Column, spans: Column) -> Column:
     return cut(text, spans)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Rows kept as a table on shared storage; its columns take less room than a checkpoint."""
+    path = run_dir(rows.sparkSession, "recurring_strings")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut from each text every byte that lies in a 400-byte string found elsewhere too.
 
@@ -186,7 +193,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     texts = texts.withColumn("doc", F.xxhash64("doc_id", "text"))
-    runs = _anchor_runs(texts).checkpoint()
+    runs = _stored(_anchor_runs(texts))
     again = runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
     runs = join_groups(runs, again.checkpoint(), ["anchor"], "n", runs.count()).drop("n")
     by_doc = runs.groupBy("doc").agg(F.collect_list(F.struct("anchor", "place", "first", "last")).alias("runs"))
@@ -195,8 +202,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     pieces = (
         texts.join(by_doc, "doc").select("doc", "text", F.explode("runs").alias("run"))
         .select("doc", "run", before.alias("left"), after.alias("right"))
-        .withColumn("piece", F.xxhash64("run.anchor", F.length("left"), "left", "right")).checkpoint()
+        .withColumn("piece", F.xxhash64("run.anchor", F.length("left"), "left", "right"))
     )
+    pieces = _stored(pieces)
     classes = pieces.groupBy(F.col("run.anchor").alias("anchor"), "piece", "left", "right").agg(F.count("*").alias("n"))
     classes = classes.checkpoint()
     repeated = _classes_with_repeats(classes).checkpoint()

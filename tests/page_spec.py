@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-import re
 import math
+import re
 from html.parser import HTMLParser
 
 PATH = ("props", "pageProps", "pageData", "chartTitles", "edges")

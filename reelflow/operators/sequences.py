@@ -27,15 +27,25 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 _B = "_seq_bucket"
 
+#: Rows of one group that are ordered in one task, about.
+BUCKET_ROWS = 200_000
+
 
 def offset_bucket(order: str, width: int = 1 << 20) -> Column:
     """Bucket of an integer ordering column (for example a message offset)."""
     return F.floor(F.col(order) / F.lit(width)).cast("long")
 
 
-def time_bucket(order: str, width_seconds: int = 3600) -> Column:
-    """Bucket of a timestamp ordering column, aligned to UTC."""
-    return F.floor(F.unix_micros(F.col(order)) / F.lit(width_seconds * 1_000_000)).cast("long")
+def fitted_time_bucket(df: DataFrame, group: Sequence[str], order: str, rows: int = BUCKET_ROWS) -> Column:
+    """Bucket of a timestamp ordering column, as wide as the data allow.
+
+    Every group of more than ``rows`` rows asks for buckets that hold about that
+    many; the narrowest wish wins.  Only that width reaches the driver.
+    """
+    micros = F.unix_micros(F.col(order))
+    groups = df.groupBy(*group).agg(F.count("*").alias("n"), (F.max(micros) - F.min(micros)).alias("span"))
+    width = groups.filter(F.col("n") > rows).agg(F.min(F.col("span") / F.ceil(F.col("n") / rows))).first()[0]
+    return F.lit(0) if width is None else F.floor(micros / F.lit(max(1, int(width)))).cast("long")
 
 
 def with_previous(

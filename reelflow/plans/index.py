@@ -11,13 +11,14 @@ join partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.errors import AnalysisException
 
 from reelflow.functions.records import decade, with_decade
 from reelflow.operators.sequences import replicate
 from reelflow.plans.messages import stream_valid_rows
 from reelflow.schema import BATCH_INDEX, DOCUMENT_FIELDS, INDEX_DOC_SCHEMA, STREAM_INDEX
+from reelflow.sinks.index import SearchIndex
 from reelflow.sources import tables
+from reelflow.storage import new_run_id, read_if_present, run_dir
 
 CONTENT = list(DOCUMENT_FIELDS)
 
@@ -38,14 +39,7 @@ def index_document_count(spark: SparkSession, folder: str) -> DataFrame:
 
     An index that does not exist counts as empty.
     """
-    try:
-        docs = _docs(spark, folder)
-        docs.schema  # resolves the path
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        docs = None
-    return count_index_documents(spark, docs)
+    return count_index_documents(spark, read_if_present(lambda: _docs(spark, folder)))
 
 
 INDEX_DOCUMENT_COUNT_SQL = """
@@ -72,13 +66,26 @@ FROM index_docs GROUP BY ALL HAVING count(*) > 1
 
 
 def dedupe_index_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete repeated documents from the indexes; return those that stay."""
+    docs = _docs(spark, folder)
+    delete_duplicates(docs, SearchIndex(run_dir(spark, "index_dedupe")))
+    return distinct_documents(docs)
+
+
+def delete_duplicates(docs: DataFrame, index: SearchIndex) -> None:
+    """Delete from ``index`` every document of ``docs`` that repeats an earlier one."""
+    run_id = new_run_id()
+    for name in (STREAM_INDEX, BATCH_INDEX):
+        index.delete(documents_to_delete(docs.filter(F.col("index_name") == F.lit(name))), name, run_id)
+
+
+def distinct_documents(docs: DataFrame) -> DataFrame:
     """One document per distinct content: the earliest delivered, then the
     smallest id.  The kept document is found by one ``min`` of a struct per
     content group (partial aggregation), with no join back to the index."""
     kept = F.min(F.struct("indexed_at", "doc_id"))
     return (
-        _docs(spark, folder)
-        .groupBy("index_name", *CONTENT)
+        docs.groupBy("index_name", *CONTENT)
         .agg(kept.alias("k"))
         .select(F.col("k.doc_id").alias("doc_id"), "index_name", F.col("k.indexed_at").alias("indexed_at"), *CONTENT)
     )
@@ -97,9 +104,7 @@ FROM (
 
 def documents_to_delete(docs: DataFrame) -> DataFrame:
     """Ids of the redundant copies that a dedupe removes from the index."""
-    keep = F.min(F.struct("indexed_at", "doc_id")).alias("k")
-    kept = docs.groupBy("index_name", *CONTENT).agg(keep).select(F.col("k.doc_id").alias("doc_id"))
-    return docs.select("doc_id").join(kept, "doc_id", "left_anti")
+    return docs.select("doc_id").join(distinct_documents(docs).select("doc_id"), "doc_id", "left_anti")
 
 
 def index_decade_mismatches(spark: SparkSession, folder: str) -> DataFrame:

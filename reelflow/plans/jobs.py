@@ -46,7 +46,6 @@ class ExtractionError(RuntimeError):
 class IngestResult:
     records: DataFrame
     published: int
-    errors: list[Exception]
 
 
 def run_ingest(
@@ -60,16 +59,16 @@ def run_ingest(
     run_id: str | None = None,
 ) -> IngestResult:
     run_id = run_id or new_run_id()
-    extracted = chart_extraction(pages).drop("html").persist(StorageLevel.MEMORY_AND_DISK)
-    failed = extracted.filter(F.col("error").isNotNull()).select("page_id", "status", "error")
-    if strict and not failed.isEmpty():
-        raise ExtractionError("chart extraction failed for at least one page")
-    failed.write.mode("overwrite").parquet(f"{root}/failed_pages/run={run_id}")
-
-    records = chart_records(extracted)
-    files.write_json_snapshot(records.select(*RECORD_FIELDS), f"{root}/json_snapshot")
-    staged = files.stage(records, f"{root}/records/run={run_id}")
-    extracted.unpersist()
+    extracted = chart_extraction(pages).drop("html", "payload").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        failed = extracted.filter(F.col("error").isNotNull()).select("page_id", "status", "error")
+        if strict and not failed.isEmpty():
+            raise ExtractionError("chart extraction failed for at least one page")
+        failed.write.mode("overwrite").parquet(f"{root}/failed_pages/run={run_id}")
+        staged = files.stage(chart_records(extracted), f"{root}/records/run={run_id}")
+    finally:
+        extracted.unpersist()
+    files.write_json_snapshot(staged.select(*RECORD_FIELDS), f"{root}/json_snapshot")
 
     errors: list[Exception] = []
     try:
@@ -86,13 +85,15 @@ def run_ingest(
         errors.append(exc)
 
     metric_sink.append_metrics(
-        metric_sink.metric_rows(spark, [("chart_scraper", "scraped_records_total", "gauge", published)]),
+        metric_sink.metric_rows(spark, [("chart_scraper", "scraped_records_total", "gauge", staged.count())]),
         f"{root}/metrics",
         run_id,
     )
+    if len(errors) > 1:
+        raise ExceptionGroup("neither the snapshot table nor the topic was written", errors)
     if errors:
         raise errors[0]
-    return IngestResult(staged, published, errors)
+    return IngestResult(staged, published)
 
 
 def ingest_chart_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,30 +125,35 @@ def run_batch(
     run_id: str | None = None,
 ) -> BatchResult:
     run_id = run_id or new_run_id()
-    raw = files.stage(records.select(*RECORD_FIELDS), f"{root}/stage/raw")
-    staged = files.stage(with_decade(raw), f"{root}/stage/decade")
+    raw = files.stage(records.select(*RECORD_FIELDS), f"{root}/stage/run={run_id}/raw")
+    staged = files.stage(with_decade(raw), f"{root}/stage/run={run_id}/decade")
 
     report_rows = R.quality_report(staged, R.batch_rules(last_year)).collect()
     report = spark.createDataFrame(report_rows, "rule string, position int, violations bigint, passed boolean, message string")
     gate = R.quality_gate(report).first()
     passed = bool(gate["passed"])
 
-    indexed = None
+    indexed, failure = None, None
     if passed:
-        indexed = index.append(staged.select(*DOCUMENT_FIELDS), BATCH_INDEX, run_id)
+        try:
+            indexed = index.append(staged.select(*DOCUMENT_FIELDS), BATCH_INDEX, run_id)
+        except Exception as error:  # raised below, once the failed run is on record
+            failure = error
 
     stream_total = stream_documents.first()["documents"]
     metric_sink.append_metrics(
         metric_sink.metric_rows(
             spark,
             [
-                ("batch_and_stream_metrics_collector", "spark_batch_success", "gauge", 1 if passed else 0),
+                ("batch_and_stream_metrics_collector", "spark_batch_success", "gauge", int(passed and failure is None)),
                 ("batch_and_stream_metrics_collector", "stream_valid_rows_total", "gauge", int(stream_total)),
             ],
         ),
         f"{root}/metrics",
         run_id,
     )
+    if failure:
+        raise failure
     if not passed and fail_on_violation:
         raise R.DataQualityError(gate["error"])
     return BatchResult(report, passed, indexed)
@@ -204,7 +210,13 @@ def job_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_job_metrics(spark: SparkSession, folder: str, metrics_path: str, run_id: str | None = None) -> DataFrame:
-    """Compute the five metrics and append them to the metrics table."""
-    rows = job_metrics(spark, folder)
-    metric_sink.append_metrics(rows, metrics_path, run_id or new_run_id())
-    return rows
+    """Append the five metrics to the metrics table; return the stored rows."""
+    run_id = run_id or new_run_id()
+    metric_sink.append_metrics(job_metrics(spark, folder), metrics_path, run_id)
+    stored = metric_sink.read_metrics(spark, metrics_path).filter(F.col("run_id") == F.lit(run_id))
+    return stored.select(*metric_sink.METRIC_COLUMNS)
+
+
+def collect_job_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The five job metrics, appended to the metrics table of the shared folder."""
+    return record_job_metrics(spark, folder, f"{shared_root(spark)}/job_metrics")

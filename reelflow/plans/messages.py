@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from reelflow.functions.messages import malformed_reason, parse_messages, parse_payload, payload_fields, payload_text
 from reelflow.functions.records import fill_defaults, film_key, with_decade
 from reelflow.operators import rules as R
-from reelflow.operators.sequences import offset_bucket, time_bucket, with_previous, with_running_max_before
+from reelflow.operators.sequences import BUCKET_ROWS, fitted_time_bucket, offset_bucket, with_previous, with_running_max_before
 from reelflow.schema import DOCUMENT_FIELDS, RECORD_FIELDS, STREAM_INDEX
 from reelflow.sources import tables
 
@@ -227,23 +227,17 @@ def stream_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _valid(spark, folder).select(*DOCUMENT_FIELDS)
 
 
-def reprocess_time_range(
-    spark: SparkSession,
-    folder: str,
-    start: dt.datetime | None = None,
-    end: dt.datetime | None = None,
-) -> DataFrame:
-    """Rerun the stream validation over messages with start <= msg_time < end.
+def revalidated_range(messages: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    """Valid messages with start <= msg_time < end; no bound where None.
 
     The time predicate is applied to the scan, so Parquet row groups outside
-    the interval are skipped.  Without bounds the whole topic is reprocessed.
+    the interval are skipped.
     """
-    msgs = _messages(spark, folder)
     if start is not None:
-        msgs = msgs.filter(F.col("msg_time") >= F.lit(start))
+        messages = messages.filter(F.col("msg_time") >= F.lit(start))
     if end is not None:
-        msgs = msgs.filter(F.col("msg_time") < F.lit(end))
-    return validated_messages(msgs).filter("valid").select(*DOCUMENT_FIELDS)
+        messages = messages.filter(F.col("msg_time") < F.lit(end))
+    return validated_messages(messages).filter("valid")
 
 
 def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,7 +345,7 @@ def film_vote_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_change_anomalies(
-    spark: SparkSession, folder: str, threshold: float = 0.5, bucket_hours: int = 24
+    spark: SparkSession, folder: str, threshold: float = 0.5, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
     """Consecutive valid observations of a film whose ratings differ by at
     least ``threshold`` (after rounding the change to one decimal)."""
@@ -367,7 +361,7 @@ def rating_change_anomalies(
         group=["title_key", "year"],
         order=["msg_time", "msg_partition", "msg_offset"],
         carry=["msg_time", "rating"],
-        bucket=time_bucket("msg_time", bucket_hours * 3600),
+        bucket=fitted_time_bucket(rows, ["title_key", "year"], "msg_time", bucket_rows),
     )
     change = F.round(F.col("rating") - F.col("prev_rating"), 1)
     return (

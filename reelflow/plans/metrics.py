@@ -2,7 +2,8 @@
 
 A series is (instance, job, metric).  Exact duplicate samples count once.
 Consecutive-sample queries use the bucketed neighbour scan, so a long series
-is spread over many tasks (one bucket per UTC day by default).
+is spread over many tasks, in buckets that hold about as many samples however
+long it grows.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelflow.operators.sequences import time_bucket, with_previous
+from reelflow.operators.sequences import BUCKET_ROWS, fitted_time_bucket, with_previous
 from reelflow.sources import tables
 
 SERIES = ["instance", "job", "metric"]
@@ -42,7 +43,7 @@ SELECT instance, job, metric, metric_type, sample_time, value FROM (
 """
 
 
-def counter_increase_hourly(spark: SparkSession, folder: str, bucket_hours: int = 24) -> DataFrame:
+def counter_increase_hourly(spark: SparkSession, folder: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Hourly increase of each counter series, with resets.
 
     For consecutive samples (a, b) the increase is b - a, or b when the
@@ -51,7 +52,7 @@ def counter_increase_hourly(spark: SparkSession, folder: str, bucket_hours: int
     """
     counters = _samples(spark, folder).filter(F.col("metric_type") == "counter").select(*SERIES, "sample_time", "value").distinct()
     paired = with_previous(
-        counters, SERIES, ["sample_time", "value"], ["value"], time_bucket("sample_time", bucket_hours * 3600)
+        counters, SERIES, ["sample_time", "value"], ["value"], fitted_time_bucket(counters, SERIES, "sample_time", bucket_rows)
     )
     inc = F.when(F.col("value") >= F.col("prev_value"), F.col("value") - F.col("prev_value")).otherwise(F.col("value"))
     hour = F.timestamp_micros(F.floor(F.unix_micros("sample_time") / HOUR_MICROS) * HOUR_MICROS)
@@ -74,11 +75,12 @@ FROM p WHERE prev IS NOT NULL GROUP BY ALL
 """
 
 
-def stale_metric_series(spark: SparkSession, folder: str, max_gap: dt.timedelta = dt.timedelta(hours=1), bucket_hours: int = 24) -> DataFrame:
+def stale_metric_series(spark: SparkSession, folder: str, max_gap: dt.timedelta = dt.timedelta(hours=1), bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Gaps longer than ``max_gap`` between consecutive distinct sample times
     of a series."""
     times = _samples(spark, folder).select(*SERIES, "sample_time").distinct()
-    paired = with_previous(times, SERIES, ["sample_time"], ["sample_time"], time_bucket("sample_time", bucket_hours * 3600))
+    bucket = fitted_time_bucket(times, SERIES, "sample_time", bucket_rows)
+    paired = with_previous(times, SERIES, ["sample_time"], ["sample_time"], bucket)
     gap_us = F.unix_micros("sample_time") - F.unix_micros("prev_sample_time")
     return paired.filter(F.col("prev_exists") & (gap_us > F.lit(int(max_gap.total_seconds() * 1_000_000)))).select(
         *SERIES,
@@ -95,10 +97,3 @@ SELECT instance, job, metric, prev AS gap_start, sample_time AS gap_end,
        CAST(epoch_us(sample_time) - epoch_us(prev) AS DOUBLE) / 1e6 AS gap_seconds
 FROM p WHERE prev IS NOT NULL AND epoch_us(sample_time) - epoch_us(prev) > 3600000000
 """
-
-
-def collect_job_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The five job metrics as rows of a metrics table (see ``jobs``)."""
-    from reelflow.plans.jobs import job_metrics
-
-    return job_metrics(spark, folder)

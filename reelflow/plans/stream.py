@@ -7,9 +7,15 @@ reads back the sink it is about.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from reelflow.schema import DOCUMENT_FIELDS
+from reelflow.operators import rules as R
+from reelflow.plans.messages import COORDS, revalidated_range
+from reelflow.schema import DOCUMENT_FIELDS, STREAM_INDEX
+from reelflow.sinks.index import SearchIndex, document_id
+from reelflow.sources import tables
 from reelflow.storage import run_dir
 from reelflow.streaming import job
 
@@ -93,28 +99,38 @@ def hourly_validity_counts(spark: SparkSession, folder: str) -> DataFrame:
     return job.read_hourly_counts(spark, run_stream_job(spark, folder))
 
 
-def reprocess_into_index(
-    spark: SparkSession,
-    messages: DataFrame,
-    index,
-    start,
-    end,
-) -> str:
-    """Backfill: validate messages with start <= msg_time < end and write the
-    valid ones to the stream index, replacing only this interval's earlier
-    backfill.  Documents keep coordinate-derived ids, so a backfill next to
-    the live stream never duplicates a message under a second id.
+def reprocess_into_index(messages: DataFrame, index: SearchIndex, start: dt.datetime | None, end: dt.datetime | None) -> None:
+    """Backfill: validate messages with start <= msg_time < end again and write
+    the valid ones to the stream index.
+
+    Documents keep their message's id, so they replace those of the live stream
+    and of overlapping backfills; the same interval again replaces its own.
+    """
+    docs = revalidated_range(messages, start, end).select(document_id(*COORDS).alias("doc_id"), *COORDS, *DOCUMENT_FIELDS)
+    bounds = "-".join(f"{t:%Y%m%dT%H%M%S.%f}" if t else "open" for t in (start, end))
+    index.write_batch(docs, STREAM_INDEX, f"backfill-{bounds}")
+
+
+def reprocess_time_range(
+    spark: SparkSession, folder: str, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
+    """Backfill an interval of the topic (without bounds, all of it); return what was indexed."""
+    outputs = job.StreamOutputs(run_dir(spark, "backfill"))
+    reprocess_into_index(tables.topic_messages(spark, folder), outputs.index, start, end)
+    return job.read_index(spark, outputs).select(*DOCUMENT_FIELDS)
+
+
+#: The stream rules as they are to become: films of one more year are let in.
+CHANGED_RULES = R.stream_rules(R.LAST_YEAR + 1)
+
+
+def quarantine_replay(spark: SparkSession, folder: str, rules: list[R.Rule] = CHANGED_RULES) -> DataFrame:
+    """Quarantined messages that break none of the changed ``rules``, with those they broke.
+
+    A report only: the quarantine and the index stay as they are.
     """
-    from reelflow.plans.messages import COORDS, validated_messages
-    from reelflow.schema import STREAM_INDEX
-    from reelflow.sinks.index import document_id
-
-    window = messages.filter((F.col("msg_time") >= F.lit(start)) & (F.col("msg_time") < F.lit(end)))
-    docs = validated_messages(window).filter("valid").select(document_id(*COORDS).alias("doc_id"), *COORDS, *DOCUMENT_FIELDS)
-    label = f"{int(start.timestamp())}-{int(end.timestamp())}"
-    path = f"{index.root}/{STREAM_INDEX}/batch_id=backfill-{label}"
-    docs.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
-    return path
+    quarantined = job.read_quarantine(spark, run_stream_job(spark, folder))
+    return quarantined.filter(R.is_valid(rules)).select(*COORDS, *DOCUMENT_FIELDS, "failed_rules")
 
 
 def stream_film_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,10 +19,11 @@ id column.  Only the JSON form is exercised here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from reelflow.schema import DOCUMENT_SCHEMA, MESSAGE_COORDINATES
+from reelflow.storage import read_if_present
 
 
 def document_id(*coords: str) -> F.Column:
@@ -54,10 +55,12 @@ class SearchIndex:
         )
         return index_name
 
-    def write_batch(self, docs: DataFrame, index_name: str, batch_id: int, id_column: str = "doc_id") -> None:
+    def write_batch(self, docs: DataFrame, index_name: str, batch_id: int | str, id_column: str = "doc_id") -> None:
         """Write one micro-batch of documents keyed by ``id_column``.
 
-        Re-running the same batch id replaces that batch's documents.
+        Re-running the same batch id replaces that batch's documents.  A batch id
+        that starts with ``backfill-`` holds documents that replace those of other
+        batches with the same id.
         """
         if self.format == "json":
             path = f"{self._path(index_name)}/batch_id={batch_id}"
@@ -70,9 +73,44 @@ class SearchIndex:
             .save()
         )
 
+    def delete(self, ids: DataFrame, index_name: str, write_id: str) -> None:
+        """Delete the documents whose ids the column ``doc_id`` lists, for good."""
+        if self.format == "json":
+            ids.select("doc_id").write.mode("overwrite").parquet(f"{self.root}/deleted/{index_name}/write={write_id}")
+            return
+        (
+            ids.select("doc_id").write.format(self.format)
+            .options(**{"es.resource": index_name, "es.mapping.id": "doc_id", "es.write.operation": "delete", **self.options})
+            .mode("append")
+            .save()
+        )
+
     def read(self, spark: SparkSession, index_name: str, schema: T.StructType = DOCUMENT_SCHEMA) -> DataFrame:
-        """All documents of an index, an omitted field read as null."""
+        """All documents of an index, an omitted field read as null.
+
+        Of a backfilled document only the last backfill is read.
+        """
         if self.format != "json":
             return spark.read.format(self.format).options(**{"es.resource": index_name, **self.options}).schema(schema).load()
-        df = spark.read.schema(schema).option("basePath", self._path(index_name)).json(self._path(index_name) + "/*")
-        return df.select(*[f.name for f in schema.fields])
+        names = schema.fieldNames()
+        stored = schema if "doc_id" in names else T.StructType([*schema.fields, T.StructField("doc_id", T.StringType())])
+        path = self._path(index_name)
+
+        def load(folders: str) -> DataFrame:
+            return spark.read.schema(stored).option("basePath", path).json(f"{path}/{folders}")
+
+        redone = read_if_present(lambda: load("batch_id=backfill-*"))
+        if redone is None:
+            docs = load("*")
+        else:
+            last = Window.partitionBy("doc_id").orderBy(
+                F.desc("_metadata.file_modification_time"), F.desc("_metadata.file_path")
+            )
+            docs = redone.withColumn("_age", F.row_number().over(last)).filter("_age = 1").select(*stored.fieldNames())
+            live = read_if_present(lambda: load("{write=*,batch_id=[0-9]*}"))
+            if live is not None:
+                docs = docs.unionByName(live.select(*docs.columns).join(redone.select("doc_id"), "doc_id", "left_anti"))
+        deleted = read_if_present(lambda: spark.read.parquet(f"{self.root}/deleted/{index_name}"))
+        if deleted is not None:
+            docs = docs.join(deleted.select("doc_id"), "doc_id", "left_anti")
+        return docs.select(*names)

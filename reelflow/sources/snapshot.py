@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelflow.schema import RECORD_SCHEMA
 
+#: Column types as PostgreSQL names them.
+_DATABASE_TYPES = {"string": "TEXT", "int": "INTEGER", "double": "DOUBLE PRECISION"}
+
 _DDL = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in RECORD_SCHEMA.fields)
 
 
@@ -60,26 +63,30 @@ class JdbcSnapshotTable:
         self.table = table
         self.properties = dict(properties or {})
 
-    def read(
-        self,
-        partition_column: str | None = None,
-        lower_bound: int | None = None,
-        upper_bound: int | None = None,
-        num_partitions: int | None = None,
-        view_name: str | None = None,
-    ) -> DataFrame:
-        """Read the whole table, in parallel range partitions when a numeric
-        ``partition_column`` and its bounds are given."""
-        reader = self.spark.read.format("jdbc").option("url", self.url).option("dbtable", self.table)
-        reader = reader.options(**self.properties)
-        if partition_column:
-            reader = (
-                reader.option("partitionColumn", partition_column)
-                .option("lowerBound", lower_bound)
-                .option("upperBound", upper_bound)
-                .option("numPartitions", num_partitions)
-            )
-        df = _declared(reader.load())
+    def read_options(
+        self, partition_column: str = "year", lower_bound: int = 1900, upper_bound: int = 2026, num_partitions: int = 32
+    ) -> dict[str, str]:
+        """Options of a read in parallel ranges of ``partition_column``.
+
+        The bounds only place the cuts: rows outside them, and nulls, are read too.
+        """
+        return {
+            **self.properties,
+            "url": self.url,
+            "dbtable": self.table,
+            "partitionColumn": partition_column,
+            "lowerBound": str(lower_bound),
+            "upperBound": str(upper_bound),
+            "numPartitions": str(num_partitions),
+        }
+
+    def create_statement(self) -> str:
+        columns = ", ".join(f"{f.name} {_DATABASE_TYPES[f.dataType.simpleString()]}" for f in RECORD_SCHEMA.fields)
+        return f"CREATE TABLE IF NOT EXISTS {self.table} ({columns})"
+
+    def read(self, view_name: str | None = None, **ranges) -> DataFrame:
+        """Read the whole table in parallel; ``ranges`` as in ``read_options``."""
+        df = _declared(self.spark.read.format("jdbc").options(**self.read_options(**ranges)).load())
         if view_name:
             df.createOrReplaceTempView(view_name)
         return df
@@ -104,7 +111,7 @@ class JdbcSnapshotTable:
         try:
             conn.setAutoCommit(False)
             stmt = conn.createStatement()
-            stmt.executeUpdate(f"CREATE TABLE IF NOT EXISTS {self.table} ({_DDL})")
+            stmt.executeUpdate(self.create_statement())
             stmt.executeUpdate(f"DELETE FROM {self.table}")
             cols = ", ".join(RECORD_SCHEMA.fieldNames())
             stmt.executeUpdate(f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staging}")

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -57,3 +59,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: point it at the shared root."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/_rdd_checkpoints")
+
+
+def read_if_present(load: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``load`` reads, or None where its path does not exist.
+
+    Any other fault, such as a missing column, is raised.
+    """
+    try:
+        df = load()
+        df.schema  # resolves the path
+        return df
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

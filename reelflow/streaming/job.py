@@ -24,13 +24,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelflow.operators import rules as R
 from reelflow.plans.messages import COORDS, hour_start, validated_messages
 from reelflow.schema import DOCUMENT_FIELDS, MESSAGE_SCHEMA, RECORD_FIELDS, STREAM_INDEX
 from reelflow.sinks.index import SearchIndex, document_id
+from reelflow.storage import read_if_present
 
 
 @dataclass(frozen=True)
@@ -176,10 +176,10 @@ def read_film_state(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
     never overwrites a newer state, and because each batch's partial is
     replaced on replay, re-running changes nothing.
     """
-    try:
-        parts = spark.read.option("basePath", outputs.film_state).parquet(outputs.film_state + "/batch_id=*")
-        parts.schema
-    except AnalysisException:
+    parts = read_if_present(
+        lambda: spark.read.option("basePath", outputs.film_state).parquet(outputs.film_state + "/batch_id=*")
+    )
+    if parts is None:
         return spark.createDataFrame(
             [], "title_key string, year int, title string, image string, rating double, vote_count int,"
             " plot string, decade int, updated_at timestamp, observations bigint"
@@ -230,22 +230,14 @@ def read_index(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
          T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType())]
         + DOCUMENT_SCHEMA.fields
     )
-    try:
-        df = outputs.index.read(spark, STREAM_INDEX, schema)
-        df.schema
-        return df
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    docs = read_if_present(lambda: outputs.index.read(spark, STREAM_INDEX, schema))
+    return spark.createDataFrame([], schema) if docs is None else docs
 
 
 def _read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batch folders of one sink; a sink that was never written is empty."""
-    try:
-        df = spark.read.option("basePath", path).parquet(path + "/batch_id=*")
-        df.schema
-        return df
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    rows = read_if_present(lambda: spark.read.option("basePath", path).parquet(path + "/batch_id=*"))
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def read_batch_counts(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:

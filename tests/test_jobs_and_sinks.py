@@ -217,3 +217,74 @@ def test_dedupe_keeps_one_and_deletes_the_rest(spark, odd):
     assert kept.count() + deleted.count() == docs.count()
     copies = IX.index_duplicate_documents(spark, odd).agg(F.sum(F.col("copies") - 1)).first()[0] or 0
     assert deleted.count() == copies
+
+
+def test_ingest_counts_records_when_the_publish_fails(spark, sf001):
+    root = tempfile.mkdtemp(prefix="ingest-")
+    snapshot = CatalogSnapshotTable(spark, "ingest_publish_test", root + "/table")
+    with pytest.raises(Exception):
+        J.run_ingest(spark, tables.chart_pages(spark, sf001), root, snapshot, topic_format="no-such-format")
+    stored = snapshot.read().count()
+    assert stored > 0
+    assert [m.value for m in spark.read.parquet(root + "/metrics").collect()] == [stored]
+
+
+def test_failed_index_write_records_no_success(spark, sf001):
+    clean = tables.chart_records(spark, sf001).filter(R.is_valid(R.batch_rules()))
+    root = tempfile.mkdtemp(prefix="batch-")
+    with pytest.raises(Exception):
+        J.run_batch(spark, clean, root, SearchIndex(root, "no-such-format"), IX.index_document_count(spark, sf001))
+    metrics = {m.metric: m.value for m in spark.read.parquet(root + "/metrics").collect()}
+    assert metrics["spark_batch_success"] == 0
+
+
+def test_renamed_column_is_no_empty_index(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="renamed-")
+    tables.index_docs(spark, sf001).withColumnRenamed("index_name", "name").write.parquet(folder + "/index_docs.parquet")
+    with pytest.raises(Exception):
+        IX.index_document_count(spark, folder).collect()
+
+
+def test_collected_metrics_are_appended(spark, sf001):
+    path = tempfile.mkdtemp(prefix="metrics-") + "/table"
+    want = bag(J.job_metrics(spark, sf001))
+    assert bag(J.record_job_metrics(spark, sf001, path)) == want
+    assert bag(J.record_job_metrics(spark, sf001, path)) == want
+    stored = spark.read.parquet(path)
+    assert stored.count() == 10 and stored.select("run_id").distinct().count() == 2
+    assert stored.filter("recorded_at IS NULL").count() == 0
+
+
+def test_deleted_duplicates_leave_the_index(spark, sf001):
+    docs = tables.index_docs(spark, sf001)
+    index = SearchIndex(tempfile.mkdtemp(prefix="index-"))
+    for name in ("films_stream", "films_batch"):
+        index.append(docs.filter(F.col("index_name") == name).drop("index_name"), name, "given")
+    IX.delete_duplicates(docs, index)
+    kept = IX.distinct_documents(docs)
+    for name in ("films_stream", "films_batch"):
+        left = index.read(spark, name, docs.select("doc_id").schema)
+        assert bag(left) == bag(kept.filter(F.col("index_name") == name).select("doc_id"))
+
+
+def test_database_statements(spark):
+    from reelflow.sources.snapshot import JdbcSnapshotTable
+
+    table = JdbcSnapshotTable(spark, "jdbc:postgresql://db.example/films", "records", {"user": "reader"})
+    assert table.create_statement() == (
+        "CREATE TABLE IF NOT EXISTS records (title TEXT, image TEXT, year INTEGER, rating DOUBLE PRECISION,"
+        " vote_count INTEGER, plot TEXT)"
+    )
+    options = table.read_options(num_partitions=8)
+    assert options["partitionColumn"] == "year" and options["numPartitions"] == "8" and options["user"] == "reader"
+
+
+def test_time_buckets_stay_level_as_a_series_grows(spark):
+    from reelflow.operators.sequences import fitted_time_bucket
+
+    largest = []
+    for n in (3_000, 30_000):
+        rows = spark.range(n).select(F.lit("one").alias("series"), F.timestamp_micros(F.col("id") * (30 * 86_400_000_000 // n)).alias("at"))
+        bucket = fitted_time_bucket(rows, ["series"], "at", rows=500)
+        largest.append(rows.groupBy(bucket).count().agg(F.max("count")).first()[0])
+    assert max(largest) <= 510 and min(largest) >= 400

@@ -118,7 +118,7 @@ def test_rating_anomalies(spark, msgs):
             if abs(round(change, 1)) >= 0.5 - 1e-9:
                 want[b["coord"]] = (k, a["time"], a["filled"]["rating"], b["filled"]["rating"])
     got = {tuple(r[:3]): ((r.title_key, r.year), r.prev_time, r.prev_rating, r.rating)
-           for r in M.rating_change_anomalies(spark, folder, bucket_hours=6).collect()}
+           for r in M.rating_change_anomalies(spark, folder, bucket_rows=20).collect()}
     assert got == want
 
 

@@ -107,25 +107,73 @@ def test_empty_batch_writes_nothing(spark, stream_run):
     assert not os.path.exists(os.path.join(outputs.quarantine, "batch_id=99"))
 
 
-def test_reprocess_interval_only(spark, sf001):
+def test_backfill_replaces_documents_of_its_interval(spark, sf001):
+    import datetime as dt
+
+    from reelflow.plans.stream import reprocess_into_index, reprocess_time_range, run_stream_job
+    from reelflow.sources import tables
+
+    msgs = tables.topic_messages(spark, sf001)
+    start = msgs.agg(F.min("msg_time")).first()[0] + dt.timedelta(hours=12)
+    end = start + dt.timedelta(hours=24)
+    outputs = run_stream_job(spark, sf001)
+    before = _bag(job.read_index(spark, outputs))
+    reprocess_into_index(msgs, outputs.index, start, end)
+    reprocess_into_index(msgs, outputs.index, start, end)
+    reprocess_into_index(msgs, outputs.index, start + dt.timedelta(microseconds=1), end + dt.timedelta(hours=6))
+    assert _bag(job.read_index(spark, outputs)) == before
+
+    want = M.revalidated_range(msgs, start, end).select("title", "image", "year", "rating", "vote_count", "plot", "decade")
+    assert _bag(reprocess_time_range(spark, sf001, start, end)) == _bag(want) and want.count() > 0
+    assert reprocess_time_range(spark, sf001, start, start).count() == 0
+
+
+def test_last_backfill_wins(spark, sf001):
     import datetime as dt
 
     from reelflow.plans.stream import reprocess_into_index
-    from reelflow.sinks.index import SearchIndex
     from reelflow.sources import tables
 
     msgs = tables.topic_messages(spark, sf001)
-    lo = msgs.agg(F.min("msg_time")).first()[0]
-    start, end = lo + dt.timedelta(hours=12), lo + dt.timedelta(hours=36)
-    index = SearchIndex(tempfile.mkdtemp(prefix="backfill-"))
-    first = reprocess_into_index(spark, msgs, index, start, end)
-    other = reprocess_into_index(spark, msgs, index, end, end + dt.timedelta(hours=24))
-    again = reprocess_into_index(spark, msgs, index, start, end)
-    assert first == again and first != other
-    want = M.reprocess_time_range(spark, sf001, start, end)
-    got = spark.read.schema("title string, image string, year int, rating double, vote_count int, plot string, decade int").json(first)
-    assert _bag(got) == _bag(want) and want.count() > 0
-    assert os.path.exists(other)
+    start = msgs.agg(F.min("msg_time")).first()[0]
+    outputs = job.StreamOutputs(tempfile.mkdtemp(prefix="backfill-"))
+    reprocess_into_index(msgs, outputs.index, start + dt.timedelta(hours=1), start + dt.timedelta(hours=24))
+    # A payload made up for the test stands in for corrected messages.
+    corrected = msgs.withColumn("value", F.lit(
+        '{"title": "Corrected", "image": "https://a.example/b.jpg", "year": 1994, "rating": 7.5, "vote_count": 3, "plot": "A plot."}'
+    ).cast("binary"))
+    reprocess_into_index(corrected, outputs.index, start, start + dt.timedelta(hours=24))
+    assert {r.title for r in job.read_index(spark, outputs).select("title").distinct().collect()} == {"Corrected"}
+
+
+def test_failed_index_write_is_replayed(spark, stream_run, monkeypatch):
+    from reelflow.sinks.index import SearchIndex
+
+    _, source, _, _ = stream_run
+    outputs = job.StreamOutputs(tempfile.mkdtemp(prefix="replay-"))
+    write = SearchIndex.write_batch
+
+    def fail_after_writing(self, docs, *args):
+        write(self, docs.limit(5), *args)
+        raise OSError("the index is away")
+
+    monkeypatch.setattr(SearchIndex, "write_batch", fail_after_writing)
+    with pytest.raises(Exception):
+        job.run(spark, source, outputs)
+    assert job.read_batch_counts(spark, outputs).count() == 0
+    monkeypatch.setattr(SearchIndex, "write_batch", write)
+    job.run(spark, source, outputs)
+    valid = M.validated_messages(spark.read.parquet(source)).filter("valid")
+    assert job.read_index(spark, outputs).count() == valid.count()
+
+
+def test_quarantine_replay(spark, sf001):
+    from reelflow.operators import rules as R
+    from reelflow.plans.stream import quarantine_replay
+
+    rows = quarantine_replay(spark, sf001).collect()
+    assert rows and all(r.year == 2026 and r.failed_rules == ["year"] for r in rows)
+    assert quarantine_replay(spark, sf001, R.stream_rules()).count() == 0
 
 
 def test_film_state_matches_batch_upsert(spark, stream_run):

@@ -106,6 +106,24 @@ def with_running_max_before(
     return joined.withColumn(name, F.greatest("_seq_in", "_seq_before")).drop(_B, "_seq_in", "_seq_before")
 
 
+def with_running_sums(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str], bucket: Column
+) -> DataFrame:
+    """Add ``total_<v>`` for each ``v`` in ``values``: its sum over the rows of the
+    same group up to and including this one in ``order``."""
+    rows = df.withColumn(_B, bucket)
+    w = Window.partitionBy(*group, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = rows.withColumns({f"_seq_in_{v}": F.sum(v).over(w) for v in values})
+
+    per_bucket = inner.groupBy(*group, _B).agg(*[F.sum(v).alias(v) for v in values])
+    sw = Window.partitionBy(*group).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.select(*group, _B, *[F.sum(v).over(sw).alias(f"_seq_before_{v}") for v in values])
+
+    joined = inner.join(before, on=[*group, _B], how="left")
+    totals = {f"total_{v}": F.col(f"_seq_in_{v}") + F.coalesce(f"_seq_before_{v}", F.lit(0)) for v in values}
+    return joined.withColumns(totals).drop(_B, *[f"_seq_{part}_{v}" for v in values for part in ("in", "before")])
+
+
 def replicate(df: DataFrame, count: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row ``count`` times (rows with count <= 0 vanish).
 

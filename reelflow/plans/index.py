@@ -10,15 +10,15 @@ join partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reelflow.functions.records import decade, with_decade
+from reelflow.functions.records import decade, film_key, with_decade
 from reelflow.operators.sequences import replicate
 from reelflow.plans.messages import stream_valid_rows
-from reelflow.schema import BATCH_INDEX, DOCUMENT_FIELDS, INDEX_DOC_SCHEMA, STREAM_INDEX
+from reelflow.schema import BATCH_INDEX, DOCUMENT_FIELDS, FILM_INDEX, INDEX_DOC_SCHEMA, RECORD_FIELDS, STREAM_INDEX
 from reelflow.sinks.index import SearchIndex
 from reelflow.sources import tables
-from reelflow.storage import new_run_id, read_if_present, run_dir
+from reelflow.storage import ensure_checkpoint_dir, new_run_id, read_if_present, run_dir
 
 CONTENT = list(DOCUMENT_FIELDS)
 
@@ -102,6 +102,55 @@ FROM (
 """
 
 
+def film_documents(docs: DataFrame) -> DataFrame:
+    """One document per film, made of all its deliveries to both indexes.
+
+    Each field comes from the film's newest document that has a usable value for it.
+    Documents are reduced by raw title first, so the film key is computed once per
+    distinct title and a hot film is one row per task before the shuffle.
+    """
+    fields = [f for f in RECORD_FIELDS if f != "year"]
+
+    def newest(field: str) -> Column:
+        usable = F.col(field).isNotNull()
+        if field == "rating":
+            usable &= ~F.isnan(field)
+        elif field != "vote_count":
+            usable &= F.col(field) != ""
+        return F.max(F.when(usable, F.struct("indexed_at", "doc_id", F.col(field).alias("value")))).alias(f"_{field}")
+
+    delivered = docs.filter(F.col("index_name").isin(STREAM_INDEX, BATCH_INDEX) & F.col("year").isNotNull())
+    per_title = delivered.groupBy(F.col("title").alias("raw_title"), "year").agg(
+        *[newest(f) for f in fields],
+        F.max("indexed_at").alias("updated_at"),
+        F.count_if(F.col("index_name") == STREAM_INDEX).alias("stream_documents"),
+        F.count_if(F.col("index_name") == BATCH_INDEX).alias("batch_documents"),
+    )
+    films = (
+        per_title.withColumn("title_key", film_key("raw_title"))
+        .filter("title_key != ''")
+        .groupBy("title_key", "year")
+        .agg(
+            *[F.max(f"_{f}")["value"].alias(f) for f in fields],
+            F.max("updated_at").alias("updated_at"),
+            F.sum("stream_documents").alias("stream_documents"),
+            F.sum("batch_documents").alias("batch_documents"),
+        )
+    )
+    return with_decade(films).select(
+        "title_key", "year", *fields, "decade", "updated_at", "stream_documents", "batch_documents"
+    )
+
+
+def film_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the film index with one document per film; return its documents."""
+    ensure_checkpoint_dir(spark)
+    films = film_documents(_docs(spark, folder)).checkpoint()
+    keyed = films.withColumn("doc_id", F.concat_ws(":", "year", "title_key"))
+    SearchIndex(run_dir(spark, "film_index")).replace(keyed, FILM_INDEX, "doc_id")
+    return films
+
+
 def documents_to_delete(docs: DataFrame) -> DataFrame:
     """Ids of the redundant copies that a dedupe removes from the index."""
     return docs.select("doc_id").join(distinct_documents(docs).select("doc_id"), "doc_id", "left_anti")

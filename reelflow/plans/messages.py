@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from reelflow.functions.messages import malformed_reason, parse_messages, parse_payload, payload_fields, payload_text
 from reelflow.functions.records import fill_defaults, film_key, with_decade
 from reelflow.operators import rules as R
-from reelflow.operators.sequences import BUCKET_ROWS, fitted_time_bucket, offset_bucket, with_previous, with_running_max_before
+from reelflow.operators.sequences import BUCKET_ROWS, fitted_time_bucket, offset_bucket, with_previous, with_running_max_before, with_running_sums
 from reelflow.schema import DOCUMENT_FIELDS, RECORD_FIELDS, STREAM_INDEX
 from reelflow.sources import tables
 
@@ -267,6 +267,43 @@ def daily_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     return per_day.select("day", F.inline(rows), "messages").select("day", "rule", "violations", "messages")
 
 
+def daily_value_drift(spark: SparkSession, folder: str, values_per_bucket: int = 1000) -> DataFrame:
+    """How far the values of each numeric field moved from one day with values to the next.
+
+    The distance is the largest gap between the two days' cumulative shares
+    (Kolmogorov-Smirnov).  Messages collapse to counts per day and distinct
+    value first; the running counts go over ranges of values, so a field with
+    many values spreads over many tasks.
+    """
+    from reelflow.storage import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    parsed = parse_messages(_messages(spark, folder), keep=("msg_time",))
+    fields = [F.struct(F.lit(f).alias("field"), F.col(f).cast("double").alias("value")) for f in ("year", "rating", "vote_count")]
+    values = parsed.select(utc_day("msg_time").alias("day"), F.inline(F.array(*fields)))
+    usable = values.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    counts = usable.groupBy("field", "day", "value").agg(F.count("*").alias("n")).checkpoint()
+
+    by_day = Window.partitionBy("field").orderBy("day")
+    days = counts.groupBy("field", "day").agg(F.sum("n").alias("value_count"))
+    pairs = days.withColumns(
+        {"prev_day": F.lag("day").over(by_day), "prev_value_count": F.lag("value_count").over(by_day)}
+    ).filter("prev_day IS NOT NULL")
+    pair = ["field", "day", "prev_day", "value_count", "prev_value_count"]
+    zero = F.lit(0).cast("long")
+    own = counts.join(pairs, ["field", "day"]).select(*pair, "value", F.col("n").alias("own"), zero.alias("prev"))
+    before = counts.withColumnRenamed("day", "prev_day").join(pairs, ["field", "prev_day"]).select(
+        *pair, "value", zero.alias("own"), F.col("n").alias("prev")
+    )
+    both = own.unionByName(before).groupBy(*pair, "value").agg(F.sum("own").alias("own"), F.sum("prev").alias("prev"))
+    bucket = F.floor(F.col("value") / values_per_bucket)
+    running = with_running_sums(both, ["field", "day"], ["value"], ["own", "prev"], bucket)
+    gap = F.abs(F.col("total_own") / F.col("value_count") - F.col("total_prev") / F.col("prev_value_count"))
+    return running.groupBy(*pair).agg(F.max(gap).alias("distance")).select(
+        "field", "day", "prev_day", "value_count", "prev_value_count", "distance"
+    )
+
+
 # Film state -------------------------------------------------------------------------
 
 _STATE_FIELDS = ["title", "image", "rating", "vote_count", "plot", "decade"]

@@ -17,7 +17,8 @@ from reelflow.schema import DOCUMENT_FIELDS, STREAM_INDEX
 from reelflow.sinks.index import SearchIndex, document_id
 from reelflow.sources import tables
 from reelflow.storage import run_dir
-from reelflow.streaming import job
+from reelflow.streaming import job, tables as kept
+from reelflow.streaming.repair import repair_rejected
 
 
 #: Files per micro-batch when the topic table is a folder of Parquet files:
@@ -26,6 +27,12 @@ from reelflow.streaming import job
 FILES_PER_BATCH = 64
 
 
+def topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """``<folder>/topic_messages.parquet`` as a stream."""
+    options = {"maxFilesPerTrigger": str(FILES_PER_BATCH)}
+    return job.message_stream(spark, f"{folder.rstrip('/')}/topic_messages.parquet", options=options)
+
+
 def run_stream_job(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> job.StreamOutputs:
     """Run the streaming job over ``<folder>/topic_messages.parquet``."""
     outputs = job.StreamOutputs(run_dir(spark, "stream_job"))
@@ -137,3 +144,29 @@ def stream_film_state(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed film table the streaming job maintains: latest state per
     (title_key, year) merged across micro-batches."""
     return job.read_film_state(spark, run_stream_job(spark, folder))
+
+
+def repair_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages completed from valid ones about the same film, and indexed."""
+    return repair_rejected(spark, run_stream_job(spark, folder))
+
+
+def archive_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message of the topic, archived by UTC day."""
+    root = run_dir(spark, "message_archive")
+    kept.archive_messages(topic_stream(spark, folder), root)
+    return kept.read_archive(spark, root)
+
+
+def merged_film_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The film table after merging the topic: each film's latest state."""
+    root = run_dir(spark, "film_table")
+    kept.update_films(topic_stream(spark, folder), root)
+    return kept.read_films(spark, root)
+
+
+def film_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every film's states in the stream, each with the time it was valid."""
+    root = run_dir(spark, "film_history")
+    kept.record_observations(topic_stream(spark, folder), root)
+    return kept.write_history(spark, root)

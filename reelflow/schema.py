@@ -70,3 +70,5 @@ METRIC_SAMPLE_SCHEMA = T.StructType(
 #: Index names used by the two delivery paths.
 STREAM_INDEX = "films_stream"
 BATCH_INDEX = "films_batch"
+#: The index that holds each film once.
+FILM_INDEX = "films"

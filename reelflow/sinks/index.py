@@ -73,6 +73,19 @@ class SearchIndex:
             .save()
         )
 
+    def replace(self, docs: DataFrame, index_name: str, id_column: str) -> None:
+        """Make the index hold exactly ``docs``."""
+        if self.format == "json":
+            whole = docs.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            whole.json(f"{self._path(index_name)}/write=whole")
+            return
+        (
+            docs.write.format(self.format)
+            .options(**{"es.resource": index_name, "es.mapping.id": id_column, **self.options})
+            .mode("overwrite")
+            .save()
+        )
+
     def delete(self, ids: DataFrame, index_name: str, write_id: str) -> None:
         """Delete the documents whose ids the column ``doc_id`` lists, for good."""
         if self.format == "json":

@@ -57,6 +57,10 @@ class StreamOutputs:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def repaired(self) -> str:
+        return f"{self.root}/repaired"
+
     @property
     def batch_counts(self) -> str:
         return f"{self.root}/batch_counts"
@@ -132,7 +136,7 @@ def process_batch(batch: DataFrame, batch_id: int, outputs: StreamOutputs, last_
         outputs.index.write_batch(docs, STREAM_INDEX, batch_id)
 
         rejected = judged.filter(~F.col("valid")).select(
-            *COORDS, *RECORD_FIELDS, "decade", "failed_rules", "corrupt"
+            *COORDS, *RECORD_FIELDS, "decade", "failed_rules", "corrupt", "title_was_null"
         )
         rejected.write.mode("overwrite").parquet(f"{outputs.quarantine}/batch_id={batch_id}")
 
@@ -179,15 +183,21 @@ def read_film_state(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
     parts = read_if_present(
         lambda: spark.read.option("basePath", outputs.film_state).parquet(outputs.film_state + "/batch_id=*")
     )
-    if parts is None:
+    if parts is not None:
+        parts = parts.groupBy("title_key", "year").agg(F.max("l").alias("l"), F.sum("n").alias("n"))
+    return film_rows(parts, spark)
+
+
+def film_rows(films: DataFrame | None, spark: SparkSession) -> DataFrame:
+    """Films as stored (latest message ``l``, message count ``n``) with one column per field."""
+    if films is None:
         return spark.createDataFrame(
             [], "title_key string, year int, title string, image string, rating double, vote_count int,"
             " plot string, decade int, updated_at timestamp, observations bigint"
         )
-    merged = parts.groupBy("title_key", "year").agg(F.max("l").alias("l"), F.sum("n").alias("observations"))
-    return merged.select(
+    return films.select(
         "title_key", "year", *[F.col(f"l.{f}").alias(f) for f in _STATE],
-        F.col("l.msg_time").alias("updated_at"), F.col("observations").cast("bigint"),
+        F.col("l.msg_time").alias("updated_at"), F.col("n").cast("bigint").alias("observations"),
     )
 
 
@@ -246,9 +256,18 @@ def read_batch_counts(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
+    """Rejected messages that nothing has repaired since."""
+    rejected = read_rejected(spark, outputs).drop("title_was_null")
+    repaired = read_if_present(lambda: spark.read.parquet(outputs.repaired))
+    return rejected if repaired is None else rejected.join(repaired, COORDS, "left_anti")
+
+
+def read_rejected(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
+    """Every message the job rejected, and whether its title was null before filling."""
     schema = (
         "topic string, msg_partition int, msg_offset bigint, title string, image string, year int, rating double,"
-        " vote_count int, plot string, decade int, failed_rules array<string>, corrupt boolean, batch_id bigint"
+        " vote_count int, plot string, decade int, failed_rules array<string>, corrupt boolean,"
+        " title_was_null boolean, batch_id bigint"
     )
     df = _read_partitioned(spark, outputs.quarantine, schema)
     return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))

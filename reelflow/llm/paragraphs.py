@@ -10,6 +10,11 @@ Equal paragraphs are compared once, buckets with the same members count as one,
 only paragraphs that meet another one bring their shingles along.  In a bucket, links
 are sought around leading members, so a group of ten thousand near copies yields ten
 thousand links, not fifty million pairs.
+
+A passage may also stand inside a longer line or be wrapped over short ones.  So segments
+of 24 words are signed over the whole text, whatever its line breaks: of any 16 in a row,
+the one with the smallest hash.  The choice depends on the words alone, so a passage of 39
+words or more has an equal segment wherever it stands, and the segments leave no gaps.
 """
 
 from __future__ import annotations
@@ -30,6 +35,9 @@ SIMILARITY = 0.8
 BANDS, BAND_VALUES = 10, 3
 #: Shorter paragraphs are phrases that may recur by chance and are left alone.
 MIN_WORDS = 20
+#: Words of a segment, and how many in a row have one that is chosen.  A segment is longer
+#: than the row, so no row has segments of two documents.
+SEGMENT_WORDS, SEGMENT_ROW = 24, 16
 #: Members of a bucket that are compared in one task, about.
 PART_MEMBERS = 10_000
 
@@ -37,8 +45,9 @@ _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 2**63, BANDS * BAND_VALUES, dtype=np.uint64) | np.uint64(1)
 _SHIFTS = _random.integers(0, 2**63, BANDS * BAND_VALUES, dtype=np.uint64)
 _POSITIONS = _random.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
+_PLACES = _random.integers(1, 2**63, SEGMENT_WORDS, dtype=np.uint64) | np.uint64(1)
 
-SIGNED = "doc_id {id}, paragraph int, id long, bands array<long>, shingles array<int>"
+SIGNED = "doc_id {id}, paragraph int, word int, next_word int, id long, bands array<long>, shingles array<int>"
 
 
 class _WordHashes(dict):
@@ -73,29 +82,89 @@ def sign(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarr
     return ids.view(np.int64), keys.view(np.int64), sets
 
 
+def choose_segments(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, stops and ids of the segments of documents that end at ``ends`` in ``words``.
+
+    Equal segments of one document do not overlap: where text repeats itself within a
+    segment, the first one reaches up to the next that is clear of it.
+    """
+    n = len(words) - SEGMENT_WORDS + 1
+    if n < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    flat = words.astype(np.uint64) + np.uint64(1)
+    ids = sum(flat[i : n + i] * _PLACES[i] for i in range(SEGMENT_WORDS))
+    ids = (ids ^ (ids >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+    ids ^= ids >> np.uint64(29)
+    within = np.ones(len(words) + 1, bool)
+    for i in range(1, SEGMENT_WORDS):
+        within[np.maximum(ends - i, 0)] = False  # would reach into the next document
+    within = within[:n]
+    none = np.uint64(0xFFFFFFFF00000000)
+    best = np.where(within, ids & none, none) | np.arange(n, dtype=np.uint64)
+    best = np.pad(best, SEGMENT_ROW - 1, constant_values=np.iinfo(np.uint64).max)
+    step = 1
+    while step < SEGMENT_ROW:
+        best = np.minimum(best[:-step], best[step:])
+        step *= 2
+    starts = (best & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    starts = starts[np.concatenate(([True], starts[1:] != starts[:-1]))]
+    starts = starts[starts < n]
+    starts = starts[within[starts]]
+    stops, ids, keep = starts + SEGMENT_WORDS, ids[starts].view(np.int64), np.ones(len(starts), bool)
+    order = np.lexsort((starts, ids))
+    overlap = (np.diff(ids[order]) == 0) & (np.diff(starts[order]) < SEGMENT_WORDS)
+    last: dict[int, int] = {}
+    for i in np.flatnonzero(np.isin(ids, ids[order[1:][overlap]])) if overlap.any() else ():
+        before = last.get(ids[i])
+        if before is not None and starts[i] < starts[before] + SEGMENT_WORDS:
+            keep[i], stops[before] = False, starts[i] + SEGMENT_WORDS
+        else:
+            if before is not None:
+                stops[before] = min(stops[before], starts[i])
+            last[ids[i]] = i
+    return starts[keep], stops[keep], ids[keep]
+
+
 def sign_paragraphs(docs: DataFrame) -> DataFrame:
-    """One row for each paragraph (line) of enough words, with its signature."""
+    """One row for each paragraph (line) of enough words, with its signature, and for each segment."""
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _WordHashes()
-        found, words, n = [], [], 0
+        ids, lines, n = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 for i, line in enumerate(text.lower().split("\n")):
-                    if len(parts := line.split()) >= MIN_WORDS:
-                        found.append((doc_id, i))
-                        words.append(np.fromiter(map(known.__getitem__, parts), np.uint32, len(parts)))
+                    if parts := line.split():
+                        lines.append((len(ids), i, np.fromiter(map(known.__getitem__, parts), np.uint32, len(parts))))
                         n += len(parts)
+                ids.append(doc_id)
                 if n > 500_000:
-                    yield table(found, words)
-                    found, words, n = [], [], 0
-        if found:
-            yield table(found, words)
-
-    def table(found: list[tuple], words: list[np.ndarray]) -> pd.DataFrame:
-        ids, bands, sets = sign(words)
-        frame = pd.DataFrame(found, columns=["doc_id", "paragraph"], dtype=object)
-        return frame.assign(id=ids, bands=list(bands), shingles=[s.view(np.int32) for s in sets])
+                    yield from tables(ids, lines)
+                    ids, lines, n = [], [], 0
+        if lines:
+            yield from tables(ids, lines)
+
+    def tables(doc_ids: list, lines: list[tuple[int, int, np.ndarray]]) -> Iterator[pd.DataFrame]:
+        doc, number, words = zip(*lines)
+        doc, number, lengths = np.array(doc), np.array(number), np.array([len(w) for w in words])
+        stops = np.cumsum(lengths)
+        starts = stops - lengths
+        last = np.append(doc[1:] != doc[:-1], True)
+        ends = stops[last]
+        first = np.repeat(np.append(0, ends[:-1]), np.diff(np.flatnonzero(last), prepend=-1))  # word of the line's document
+        names = np.empty(len(doc_ids), object)
+        names[:] = doc_ids
+
+        def table(line: np.ndarray, start: np.ndarray, stop: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
+            place = {"paragraph": number[line], "word": start - first[line], "next_word": stop - first[line]}
+            return pd.DataFrame({"doc_id": names[doc[line]], **place, "id": ids})
+
+        long = np.flatnonzero(lengths >= MIN_WORDS)
+        if len(long):
+            ids, bands, sets = sign([words[i] for i in long])
+            yield table(long, starts[long], stops[long], ids).assign(bands=list(bands), shingles=[s.view(np.int32) for s in sets])
+        start, stop, ids = choose_segments(np.concatenate(words), ends)
+        yield table(np.searchsorted(stops, start, "right"), start, stop, ids).assign(bands=None, shingles=None)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(signed, SIGNED.format(id=kind))
@@ -153,7 +222,7 @@ def similar_paragraphs(signed: DataFrame) -> DataFrame:
         F.array(F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     )
     members = banded.join(buckets, "key").select("key", F.explode(part).alias("part"), "id").checkpoint()
-    sets = signed.select("id", "shingles").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    sets = signed.filter("shingles IS NOT NULL").select("id", "shingles").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -176,29 +245,31 @@ def similar_paragraphs(signed: DataFrame) -> DataFrame:
 
 
 def find_repeats(docs: DataFrame, path: str) -> DataFrame:
-    """List every paragraph that recurs: doc_id, paragraph, group_id, group_size, removed.
+    """List every passage that recurs: doc_id, paragraph, group_id, group_size, removed, word, next_word.
 
-    ``paragraph`` counts the lines of the text from 0.  Of each group the paragraph of
-    the smallest doc_id, and there the first, stays; the others are to be removed.
-    Paragraphs without another like them are not listed.  A null text has none.  The
-    signatures are kept below ``path``.
+    A passage is a paragraph or a segment.  It has the words of the text from ``word`` to
+    before ``next_word``, counted from 0, and begins in line ``paragraph``.  Of each group
+    the passage of the smallest doc_id, and there the first, stays; the others are to be
+    removed.  Passages without another like them are not listed.  A null text has none.
+    The signatures are kept below ``path``.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     sign_paragraphs(docs).write.parquet(path)
     signed = spark.read.parquet(path)
     groups = connected_components(similar_paragraphs(signed).checkpoint())
-    rows = signed.select("doc_id", "paragraph", "id")
-    texts = rows.groupBy("id").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "paragraph")).alias("first"))
-    texts = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group_id", F.coalesce("component", "id")).checkpoint()
-    sizes = texts.groupBy("group_id").agg(F.sum("n").alias("group_size"), F.min("first").alias("stays")).filter("group_size > 1")
+    rows = signed.select("doc_id", "paragraph", "word", "next_word", "id")
+    texts = rows.groupBy("id").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "word")).alias("first"))
+    texts = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").filter("n > 1 OR component IS NOT NULL")
+    texts = texts.withColumn("group_id", F.coalesce("component", "id")).checkpoint()
+    sizes = texts.groupBy("group_id").agg(F.sum("n").alias("group_size"), F.min("first").alias("stays"))
     repeated = texts.select("id", "n", "group_id").join(sizes, "group_id").checkpoint()
     return join_groups(rows, repeated, ["id"], "n", rows.count()).select(
         "doc_id", "paragraph", "group_id", "group_size",
-        (~F.struct("doc_id", "paragraph").eqNullSafe(F.col("stays"))).alias("removed"),
+        (~F.struct("doc_id", "word").eqNullSafe(F.col("stays"))).alias("removed"), "word", "next_word",
     )
 
 
 def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
-    """Which paragraphs recur across documents, and which copies to remove."""
+    """Which paragraphs and passages recur across documents, and which copies to remove."""
     return find_repeats(read_table(spark, folder, "documents"), run_dir(spark, "paragraph_signatures"))

@@ -141,6 +141,23 @@ def test_repeated_paragraphs(docs, empty, tmp_path):
     assert paragraphs.find_repeats(empty, str(tmp_path / "none")).count() == 0
 
 
+def test_passages_recur_wherever_they_stand(spark, tmp_path):
+    rng, made, sizes = random.Random(8), [], {2: 39, 4: 60, 6: 200}
+    for i, n in sizes.items():
+        shared = _words(rng, n).split()
+        inside = " ".join(_words(rng, 150).split() + shared + _words(rng, 150).split())
+        wrapped = "\n".join(" ".join(shared[a : a + 9]) for a in range(0, n, 9))
+        made += [(i - 1, inside), (i, f"{_words(rng, 15)}\n{wrapped}\n{_words(rng, 15)}")]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    gone = {}
+    for r in paragraphs.find_repeats(docs, str(tmp_path / "signatures")).filter("removed").collect():
+        gone.setdefault(r.doc_id, set()).update(range(r.word, r.next_word))
+    assert gone.keys() == sizes.keys()
+    for i, n in sizes.items():
+        assert gone[i] == set(range(min(gone[i]), max(gone[i]) + 1)) and gone[i] <= set(range(15, 15 + n))
+        assert len(gone[i]) >= max(24, n - 30)
+
+
 def test_benchmark_passages(spark, docs, rows):
     text = rows[3][1].split()
     items = [("a", " ".join(text[5:30])), ("b", "A"), ("c", None), ("d", " ".join(text[40:52]).upper()), (None, "nowhere at all")]

@@ -9,7 +9,9 @@ linked, and linked paragraphs form groups of which one copy stays.
 Equal paragraphs are compared once, buckets with the same members count as one, and
 only paragraphs that meet another one bring their shingles along.  In a bucket, links
 are sought around leading members, so a group of ten thousand near copies yields ten
-thousand links, not fifty million pairs.
+thousand links, not fifty million pairs.  A larger bucket is dealt over tasks in two
+passes: the first links most of a family through members that all tasks share, the second
+holds whatever is not yet linked to the largest family against every other member.
 
 A passage may also stand inside a longer line or be wrapped over short ones.  So segments
 of 24 words are signed over the whole text, whatever its line breaks: of any 16 in a row,
@@ -40,6 +42,8 @@ MIN_WORDS = 20
 SEGMENT_WORDS, SEGMENT_ROW = 24, 16
 #: Members of a bucket that are compared in one task, about.
 PART_MEMBERS = 10_000
+#: Members of a large bucket that join all of its parts, about.
+SHARED_MEMBERS = 50
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 2**63, BANDS * BAND_VALUES, dtype=np.uint64) | np.uint64(1)
@@ -207,22 +211,8 @@ def link_bucket(ids: np.ndarray, sets: list[np.ndarray], similarity: float = SIM
     return links
 
 
-def similar_paragraphs(signed: DataFrame) -> DataFrame:
-    """Links (u, v) between the ids of different paragraphs that are similar."""
-    banded = signed.select("id", F.explode("bands").alias("key")).repartition("key").dropDuplicates(["key", "id"])
-    buckets = (
-        banded.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("lead"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"))
-        .filter("n > 1")
-        .groupBy("n", "lead", "members").agg(F.min("key").alias("key"))
-        .withColumn("parts", F.ceil(F.col("n") / PART_MEMBERS).cast("int"))
-        .select("key", "lead", "parts").checkpoint()
-    )
-    # A large bucket is dealt over several parts, which its leader joins.
-    part = F.when(F.col("id") == F.col("lead"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    )
-    members = banded.join(buckets, "key").select("key", F.explode(part).alias("part"), "id").checkpoint()
-    sets = signed.filter("shingles IS NOT NULL").select("id", "shingles").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+def _link_parts(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (u, v) between the similar members (key, part, id) of each part of a bucket."""
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -244,6 +234,51 @@ def similar_paragraphs(signed: DataFrame) -> DataFrame:
     return met.select("key", "part", "id", "shingles").mapInPandas(links, "u long, v long").distinct()
 
 
+def _unmet_members(large: DataFrame, links: DataFrame) -> DataFrame:
+    """Members (key, part, id) of large buckets, dealt so that all pairs meet that may still lack a link.
+
+    Members of a bucket's largest family are linked already.  The others are dealt over
+    chunks, and each chunk meets each part of the whole bucket.
+    """
+    family = connected_components(links).withColumnRenamed("node", "id")
+    placed = large.join(family, "id", "left").withColumn("family", F.coalesce("component", "id")).select("key", "parts", "id", "family").checkpoint()
+    sizes = placed.groupBy("key", "family").agg(F.count("*").alias("n"))
+    buckets = sizes.groupBy("key").agg(F.max_by("family", F.struct("n", "family")).alias("main"), (F.sum("n") - F.max("n")).alias("others"))
+    buckets = buckets.filter("others > 0").withColumn("chunks", F.ceil(F.col("others") / PART_MEMBERS).cast("int"))
+    own_part, own_chunk = (F.pmod(F.xxhash64("id", F.lit(i)), F.col(c)).cast("int") for i, c in enumerate(("parts", "chunks")))
+    chunks, parts = (F.sequence(F.lit(0), F.col(c) - 1) for c in ("chunks", "parts"))
+    as_member = F.transform(chunks, lambda chunk: chunk * F.col("parts") + own_part)
+    as_other = F.transform(parts, lambda part: own_chunk * F.col("parts") + part)
+    tasks = F.when(F.col("family") == F.col("main"), as_member).otherwise(F.array_union(as_member, as_other))
+    return placed.join(F.broadcast(buckets), "key").select("key", F.explode(tasks).alias("part"), "id")
+
+
+def similar_paragraphs(signed: DataFrame) -> DataFrame:
+    """Links (u, v) that connect the ids of different paragraphs that are similar."""
+    banded = signed.select("id", F.explode("bands").alias("key")).repartition("key").dropDuplicates(["key", "id"])
+    buckets = (
+        banded.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("lead"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"))
+        .filter("n > 1")
+        .groupBy("n", "lead", "members").agg(F.min("key").alias("key"))
+        .withColumn("parts", F.ceil(F.col("n") / PART_MEMBERS).cast("int"))
+        .select("key", "n", "lead", "parts").checkpoint()
+    )
+    shared = (F.col("id") == F.col("lead")) | (F.pmod(F.xxhash64("id", "key"), F.col("n")) < SHARED_MEMBERS)
+    part = F.when(shared, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("id", "key"), F.col("parts")).cast("int"))
+    )
+    members = banded.join(buckets, "key").select("key", F.explode(part).alias("part"), "id").checkpoint()
+    sets = signed.filter("shingles IS NOT NULL").select("id", "shingles")
+    sets = sets.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    links = _link_parts(members, sets)
+    large = buckets.filter("parts > 1")
+    if large.isEmpty():
+        return links
+    links = links.checkpoint()
+    dealt = members.join(F.broadcast(large.select("key", "parts")), "key").select("key", "parts", "id").distinct()
+    return links.unionByName(_link_parts(_unmet_members(dealt, links).checkpoint(), sets)).distinct()
+
+
 def find_repeats(docs: DataFrame, path: str) -> DataFrame:
     """List every passage that recurs: doc_id, paragraph, group_id, group_size, removed, word, next_word.
 

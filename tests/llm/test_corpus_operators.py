@@ -14,6 +14,7 @@ import xxhash
 
 from reelflow.llm import decontamination, exact_dedup, mixing, paragraphs, repeats, sharding, simhash, texts
 from reelflow.llm import token_counts, toxicity, url_filter
+from reelflow.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, key long, n long, slot int"
 
@@ -158,6 +159,17 @@ def test_passages_recur_wherever_they_stand(spark, tmp_path):
         assert len(gone[i]) >= max(24, n - 30)
 
 
+def test_large_buckets_link_all_similar_members(spark, monkeypatch):
+    monkeypatch.setattr(paragraphs, "PART_MEMBERS", 10)
+    monkeypatch.setattr(paragraphs, "SHARED_MEMBERS", 1)
+    # Pairs of similar members, each unlike all others, and one family of twenty.
+    made = [(i, [7], [*range(1000 * (i // 2), 1000 * (i // 2) + 30), -i - 1]) for i in range(40)]
+    made += [(i, [7], [*range(90_000, 90_030), -i - 1]) for i in range(40, 60)]
+    links = paragraphs.similar_paragraphs(spark.createDataFrame(made, "id long, bands array<long>, shingles array<int>"))
+    family = {r.node: r.component for r in connected_components(links).collect()}
+    assert family == {i: min(i - i % 2, 40) for i in range(60)}
+
+
 def test_benchmark_passages(spark, docs, rows):
     text = rows[3][1].split()
     items = [("a", " ".join(text[5:30])), ("b", "A"), ("c", None), ("d", " ".join(text[40:52]).upper()), (None, "nowhere at all")]

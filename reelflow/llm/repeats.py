@@ -10,6 +10,10 @@ over short pieces.  Every 400-byte window has an anchor, the inner string with t
 smallest hash.  Equal windows have equal anchors at equal places, so pieces are lined
 up at their anchors, and only pieces whose anchor recurs are sorted, each with the
 bytes around the anchor.  A piece that recurs as a whole is sorted once.
+
+A passage that very many texts share has different bytes around it in each.  Such an
+anchor's windows are halved by where they begin, and the pieces of each half are grouped
+anew by the bytes that all its windows cover, until every group is small.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ LENGTH = 400
 #: Windows that can share an anchor; a power of two.
 SPREAD = 256
 ANCHOR = LENGTH - SPREAD + 1
+#: Pieces that are sorted together at most; each takes about 4 KB.
+MOST_PIECES = 10_000
 #: Bytes of a text that are looked at in one go.
 BLOCK = 1 << 21
 
@@ -129,14 +135,54 @@ def _anchor_runs(docs: DataFrame) -> DataFrame:
     return docs.select("doc", "text").mapInPandas(runs, "anchor long, place long, first long, last long, doc long")
 
 
+def divide_pieces(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Small groups of pieces that may share windows, and the windows found to recur on the way.
+
+    In each half of the windows a piece is cut down to the bytes that they cover.  Pieces
+    that are then equal share all windows of the half, and one of them goes on.
+    """
+    side = LENGTH - ANCHOR
+    rest = classes.select(F.col("anchor").alias("group"), F.lit(0).alias("low"), "piece", "n", "left", "right")
+    small, known, width = [], [], SPREAD
+    while True:
+        large = rest.groupBy("group").agg(F.count("*").alias("pieces")).filter(F.col("pieces") > MOST_PIECES).select("group").checkpoint()
+        if large.isEmpty():
+            break
+        small.append(rest.join(F.broadcast(large), "group", "left_anti"))
+        width //= 2
+        halves = (
+            rest.join(F.broadcast(large), "group")
+            .withColumn("low", F.explode(F.array("low", F.col("low") + width))).withColumn("high", F.col("low") + width - 1)
+            .filter(f"length(left) >= low AND length(right) >= {side} - high")
+            .withColumn("group", F.expr(
+                f"xxhash64(group, low, substring(left, length(left) - low + 1, low), substring(right, 1, {side} - high))"
+            ))
+            .withColumn("left", F.expr("substring(left, greatest(length(left) - high, 0) + 1)"))
+            .withColumn("right", F.expr(f"substring(right, 1, {side} - low)"))
+            .withColumn("same", F.xxhash64("group", F.length("left"), "left", "right"))
+        )
+        halves = _stored(halves.select("group", "low", "piece", "n", "left", "right", "same"))
+        equal = halves.groupBy("same").agg(F.count("*").alias("pieces")).filter("pieces > 1").checkpoint()
+        least, most = (side - F.length("right")).alias("least"), F.length("left").alias("most")
+        known.append(join_groups(halves.select("piece", "n", least, most, "same"), equal, ["same"], "pieces", halves.count()))
+        rest = halves.dropDuplicates(["same"]).drop("same").checkpoint()
+    groups, found = rest, classes.sparkSession.createDataFrame([], "piece long, n long, least int, most int")
+    for part in small:
+        groups = groups.unionByName(part)
+    for part in known:
+        found = found.unionByName(part.select("piece", "n", "least", "most"))
+    return groups.select("group", "piece", "n", "left", "right"), found
+
+
 def _classes_with_repeats(classes: DataFrame) -> DataFrame:
     """For each distinct piece, the windows that recur, as ranges before the anchor."""
+    groups, known = divide_pieces(classes)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:
             rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            whole = (rows["anchor"] != rows["anchor"].iloc[-1]).to_numpy()  # the last anchor may go on
+            whole = (rows["group"] != rows["group"].iloc[-1]).to_numpy()  # the last group may go on
             if whole.any():
                 yield recurring(rows[whole])
             rest = rows[~whole]
@@ -144,15 +190,15 @@ def _classes_with_repeats(classes: DataFrame) -> DataFrame:
             yield recurring(rest)
 
     def recurring(rows: pd.DataFrame) -> pd.DataFrame:
-        found = recurring_windows(rows["anchor"].to_numpy(), list(rows["left"]), list(rows["right"]))
+        found = recurring_windows(rows["group"].to_numpy(), list(rows["left"]), list(rows["right"]))
         edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         piece, low = np.nonzero(edges == 1)
         high = np.nonzero(edges == -1)[1] - 1
         frame = pd.DataFrame({"piece": rows["piece"].to_numpy()[piece], "n": rows["n"].to_numpy()[piece]})
         return frame.assign(least=low, most=high)
 
-    dealt = classes.repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInPandas(search, "piece long, n long, least int, most int")
+    dealt = groups.repartition("group").sortWithinPartitions("group")
+    return dealt.mapInPandas(search, "piece long, n long, least int, most int").unionByName(known)
 
 
 def _kept(text: Column, spans: Column) -> Column:

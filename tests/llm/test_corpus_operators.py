@@ -75,9 +75,7 @@ def test_overfull_buckets_split(spark):
     assert {r.depth for r in slots} <= {3, 4} and len({(r.depth, r.bucket) for r in slots}) > 7
 
 
-def test_repeated_strings(docs, empty, rows):
-    got = _by_id(repeats.remove_repeats(docs))
-    data = {i: (t or "").encode() for i, t, *_ in rows}
+def _check_kept(got, data):
     n = repeats.LENGTH
     seen = Counter(t[a : a + n] for t in data.values() for a in range(len(t) - n + 1))
     for i, text in data.items():
@@ -88,9 +86,30 @@ def test_repeated_strings(docs, empty, rows):
         kept = bytes(b for b, g in zip(text, gone) if not g)
         runs = len([r for r in bytes(gone).split(b"\0") if r])
         assert (got[i].n_removed, got[i].n_spans, bytes(got[i].kept)) == (sum(gone), runs, kept), i
+
+
+def test_repeated_strings(docs, empty, rows):
+    _check_kept(_by_id(repeats.remove_repeats(docs)), {i: (t or "").encode() for i, t, *_ in rows})
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_common_passages_make_small_groups(spark, monkeypatch):
+    rng, sizes, divide = random.Random(4), [], repeats.divide_pieces
+
+    def divided(classes):
+        groups, known = divide(classes)
+        sizes.extend(r["count"] for r in groups.groupBy("group").count().collect())
+        return groups, known
+
+    monkeypatch.setattr(repeats, "MOST_PIECES", 8)
+    monkeypatch.setattr(repeats, "divide_pieces", divided)
+    footers = [_words(rng, 200).encode().decode("ascii", "ignore")[:n] for n in (200, 399, 600)]
+    made = [(i, _words(rng, 90) + footers[i % 3] + _words(rng, 90 * (i % 2))) for i in range(60)]
+    got = _by_id(repeats.remove_repeats(spark.createDataFrame(made, "doc_id long, text string")))
+    _check_kept(got, {i: t.encode() for i, t in made})
+    assert 1 < max(sizes) <= 8
+
+
 def test_near_copies(docs, empty, rows):
     prints = {i: simhash.fingerprint((t or "").encode()) for i, t, *_ in rows}
     for i, text, *_ in rows[:5]:

@@ -30,16 +30,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest doc_id.
+    """Keep one row of each group of near copies, the one with the smallest doc_id.
 
-    Rows that repeat a kept doc_id with the same text count once.  Documents without an
-    id cannot be told apart by it and stay.
+    Rows are told apart by a number of their own, since a doc_id may be missing or stand
+    for several texts.  Rows without a doc_id stay only where no other in the group has one.
     """
-    groups = group_near_copies(docs)
-    dropped = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    copy = F.expr("row_number() OVER (PARTITION BY doc_id, xxhash64(text) ORDER BY doc_id)")
-    return kept.withColumn("_copy", copy).filter("doc_id IS NULL OR _copy = 1").drop("_copy")
+    path = run_dir(spark, "numbered_documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)  # stored, so that the numbers stay
+    rows = spark.read.parquet(path)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = group_near_copies(rows.select(order.alias("doc_id"), "text"))
+    dropped = groups.filter("doc_id._row != component_id._row").select("doc_id._row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 import xxhash
 
+import corpus_pipeline
 from reelflow.llm import decontamination, exact_dedup, mixing, paragraphs, repeats, sharding, simhash, texts
 from reelflow.llm import token_counts, toxicity, url_filter
 from reelflow.operators.components import connected_components
@@ -131,6 +132,14 @@ def test_near_copies(docs, empty, rows):
     assert simhash.group_near_copies(empty).count() == 0
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    rng = random.Random(6)
+    a, b, c = (_words(rng, 80) for _ in range(3))
+    made = [(1, a), (2, a), (2, b), (None, b), (None, c), (None, c), (3, a), (3, a)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(made, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (2, b), (None, c)])
+
+
 def test_cells_connect_all_close_fingerprints():
     rng = np.random.default_rng(3)
     centre = rng.integers(0, 2**63, 30, dtype=np.uint64)

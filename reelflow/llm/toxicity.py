@@ -64,10 +64,9 @@ def choose_terms(sample: DataFrame) -> list[str]:
             counts = Counter(), Counter()
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 counts[toxic].update(_beginnings(text))
-            terms = [t for t in counts[1]]  # a term of clean documents only is no voter
-            yield pd.DataFrame({"term": terms, "toxic": [counts[1][t] for t in terms], "clean": 0})
-            terms = list(counts[0])
-            yield pd.DataFrame({"term": terms, "toxic": 0, "clean": [counts[0][t] for t in terms]})
+            terms = list(counts[0] | counts[1])
+            if terms:  # without rows, pandas would take the terms for numbers
+                yield pd.DataFrame({"term": terms, "toxic": [counts[1][t] for t in terms], "clean": [counts[0][t] for t in terms]})
 
     n = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(n) < 2:

@@ -26,12 +26,15 @@ from reelflow.schema import RECORD_FIELDS, RECORD_SCHEMA
 _CORRUPT = "_corrupt_record"
 
 _TYPED_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **_STRICT}
 
-#: A rating given as a bare infinity, which JSON does not have but the reader takes.
+#: A rating given as a bare NaN, which JSON does not have but producers send.
 #: Inside a string value the quotes around the key would be escaped.
-_BARE_INFINITY = r'"rating"\s*:\s*[-+]?INF|"rating"\s*:\s*[-+]?Infinity'
+_BARE_NAN = r'("rating"\s*:\s*)NaN(?=\s*[,}])'
+
+#: A JSON value other than an object or array, at the start of a payload.
+_SCALAR = r'^[ \t\r\n]*(?:null|true|false|-?\d|"(?:[^"\\]|\\.)*")'
 
 
 def payload_text(value: Column | str = "value") -> Column:
@@ -49,35 +52,39 @@ def parse_payload(text: Column) -> Column:
     return _record_struct(_typed(text), text)
 
 
+def _plain(text: Column) -> Column:
+    """The payload with a null where its rating is a bare NaN."""
+    return F.when(text.contains("NaN"), F.regexp_replace(text, _BARE_NAN, "$1null")).otherwise(text)
+
+
 def _typed(text: Column) -> Column:
-    return F.from_json(F.when(~text.rlike(_BARE_INFINITY), text), _TYPED_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(_plain(text), _TYPED_SCHEMA, _JSON_OPTIONS)
+
+
+def _as_written(field: str, value: Column, text: Column) -> Column:
+    """The reader gives a number in a string field in its own notation, such as 100000.0
+    for 1e5.  Values that begin like a number are looked up in the payload."""
+    written = F.regexp_extract(text, rf'"{field}"\s*:\s*(-?\d[-+.\deE]*)', 1)
+    return F.when((value >= "-") & (value < ":") & (written != ""), written).otherwise(value)
 
 
 def _record_struct(typed: Column, text: Column) -> Column:
-    rating = typed["rating"]
-    # Spark's JSON reader also turns the strings "NaN" and "Infinity" into
-    # doubles; a rating must be a JSON number (or a bare NaN), so a quoted one
-    # is a conversion failure.  Only rows whose rating came out NaN or
-    # infinite pay for the second look at the raw text.
-    special = F.isnan(rating) | (F.abs(rating) == F.lit(float("inf")))
-    quoted = F.when(
-        special, payload_fields(text)["rating"].isin(
-            "NaN", "Infinity", "+Infinity", "-Infinity", "INF", "+INF", "-INF"
-        )
-    ).otherwise(F.lit(False))
-    corrupt = typed.isNull() | typed[_CORRUPT].isNotNull() | quoted
-    fields = [typed[f].alias(f) for f in RECORD_FIELDS]
-    fields[RECORD_FIELDS.index("rating")] = F.when(~quoted, rating).alias("rating")
-    return F.struct(*fields, corrupt.alias("corrupt"))
+    fields = {f: typed[f] for f in RECORD_FIELDS}
+    for name in ("title", "image", "plot"):
+        fields[name] = _as_written(name, typed[name], text)
+    bare_nan = typed.isNotNull() & text.contains("NaN") & text.rlike(_BARE_NAN) & typed[_CORRUPT].isNull()
+    fields["rating"] = F.coalesce(typed["rating"], F.when(bare_nan, F.lit(float("nan"))))
+    corrupt = typed.isNull() | typed[_CORRUPT].isNotNull()
+    return F.struct(*[value.alias(f) for f, value in fields.items()], corrupt.alias("corrupt"))
 
 
 def payload_fields(text: Column) -> Column:
     """Every top-level key of an object payload with its raw text value.
 
     Null when the payload is not a JSON object.  Duplicate keys are kept, a
-    JSON null value maps to null, and a bare NaN is accepted.
+    JSON null value maps to null, and so does a bare NaN as the rating.
     """
-    return F.from_json(text, T.MapType(T.StringType(), T.StringType()), _STRICT)
+    return F.from_json(_plain(text), T.MapType(T.StringType(), T.StringType()), _STRICT)
 
 
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic", "msg_partition", "msg_offset", "msg_time")) -> DataFrame:
@@ -94,21 +101,21 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic", "msg_p
     return staged.select(*keep, F.inline(F.array(record)))
 
 
-def malformed_reason(value: Column | str = "value") -> Column:
+def malformed_reason(value: Column | str = "value", corrupt: Column | None = None) -> Column:
     """Why a payload is not a well-formed record, or null when it is.
 
     The first that applies: 'empty' (null or zero bytes), 'bad_json' (no
     complete JSON value at the start), 'not_object' (JSON, but not an
     object), 'bad_field' (an object with a field that cannot be converted).
+    ``corrupt`` is the flag of a payload that is parsed already.
     """
     v = F.col(value) if isinstance(value, str) else value
     text = payload_text(v)
-    fields = payload_fields(text)
-    parsed = parse_payload(text)
-    is_json = F.try_parse_json(text).isNotNull() | fields.isNotNull()
-    return (
+    is_array = F.from_json(text, "array<string>", _STRICT).isNotNull() & text.rlike(r"^[ \t\r\n]*\[")
+    reason = (
         F.when(v.isNull() | (F.octet_length(v) == 0), F.lit("empty"))
-        .when(~is_json, F.lit("bad_json"))
-        .when(fields.isNull(), F.lit("not_object"))
-        .when(parsed["corrupt"], F.lit("bad_field"))
+        .when(payload_fields(text).isNotNull(), F.lit("bad_field"))
+        .when(text.rlike(_SCALAR) | is_array, F.lit("not_object"))
+        .otherwise(F.lit("bad_json"))
     )
+    return F.when(parse_payload(text)["corrupt"] if corrupt is None else corrupt, reason)

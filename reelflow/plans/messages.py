@@ -86,11 +86,9 @@ def parse_record_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages whose payload is not a well-formed record, with the reason."""
-    msgs = _messages(spark, folder)
-    return (
-        msgs.select(*COORDS, "msg_time", payload_text("value").alias("payload"), malformed_reason("value").alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
+    parsed = parse_messages(_messages(spark, folder), keep=(*COORDS, "msg_time", "value")).filter("corrupt")
+    reason = malformed_reason("value", corrupt=F.col("corrupt"))
+    return parsed.select(*COORDS, "msg_time", payload_text("value").alias("payload"), reason.alias("reason"))
 
 
 def fill_record_defaults(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,3 +70,23 @@ def test_only_json_is_a_record(spark):
     assert [r.corrupt for r in rows] == [True, True, True, True, False]
     assert [r.title for r in rows] == [None, None, None, "A", '"rating": INF']
     assert rows[3].rating is None and rows[4].rating != rows[4].rating
+
+
+def test_bare_numbers_that_json_lacks_and_numbers_as_text(spark):
+    # Made-up payloads.
+    payloads = {
+        b'{"title":"a","x":Infinity}': (None, None, "bad_json"),
+        b'{"title":NaN,"rating":5}': (None, None, "bad_json"),
+        b'{"title":"a","rating":7.5} "rating": Infinity': ("a", 7.5, None),
+        b'{"title":1e5,"rating":7.50}': ("1e5", 7.5, None),
+        b'{"title":"1917","rating":8}': ("1917", 8.0, None),
+        b'[1] rest': (None, None, "not_object"),
+    }
+    rows = [("t", 0, i, p) for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset long, value binary")
+    parsed = parse_messages(df, keep=("msg_offset", "value"))
+    reasons = parsed.select("title", "rating", malformed_reason("value", corrupt=parsed["corrupt"]), "msg_offset")
+    got = [tuple(r)[:3] for r in sorted(reasons.collect(), key=lambda r: r.msg_offset)]
+    assert got == list(payloads.values())
+    nan = parse_messages(spark.createDataFrame([("t", 0, 1, b'{"rating" : NaN}')], df.schema), keep=()).first()
+    assert nan.rating != nan.rating and not nan.corrupt

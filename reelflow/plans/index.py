@@ -10,13 +10,15 @@ join partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from reelflow.functions.records import decade, film_key, with_decade
+from reelflow.operators.index_sync import apply_changes, index_changes
 from reelflow.operators.sequences import replicate
-from reelflow.plans.messages import stream_valid_rows
+from reelflow.plans.messages import stream_valid_rows, upsert_latest_film_state
 from reelflow.schema import BATCH_INDEX, DOCUMENT_FIELDS, FILM_INDEX, INDEX_DOC_SCHEMA, RECORD_FIELDS, STREAM_INDEX
 from reelflow.sinks.index import SearchIndex
+from reelflow.sinks.store import read_documents, write_changes
 from reelflow.sources import tables
 from reelflow.storage import ensure_checkpoint_dir, new_run_id, read_if_present, run_dir
 
@@ -66,17 +68,19 @@ FROM index_docs GROUP BY ALL HAVING count(*) > 1
 
 
 def dedupe_index_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete repeated documents from the indexes; return those that stay."""
-    docs = _docs(spark, folder)
-    delete_duplicates(docs, SearchIndex(run_dir(spark, "index_dedupe")))
-    return distinct_documents(docs)
+    """Delete repeated documents from the indexes; return the documents they hold afterwards."""
+    path = run_dir(spark, "index_dedupe")
+    write_changes(_docs(spark, folder).withColumn("deleted", F.lit(False)), path, "delivered")
+    delete_duplicates(spark, path)
+    return read_documents(spark, path, INDEX_DOC_SCHEMA)
 
 
-def delete_duplicates(docs: DataFrame, index: SearchIndex) -> None:
-    """Delete from ``index`` every document of ``docs`` that repeats an earlier one."""
-    run_id = new_run_id()
-    for name in (STREAM_INDEX, BATCH_INDEX):
-        index.delete(documents_to_delete(docs.filter(F.col("index_name") == F.lit(name))), name, run_id)
+def delete_duplicates(spark: SparkSession, path: str) -> None:
+    """Delete every document that repeats an earlier one from the store at ``path``, in one commit."""
+    docs = read_documents(spark, path, INDEX_DOC_SCHEMA)
+    repeated = documents_to_delete(docs).select("doc_id", F.lit(True).alias("deleted"))
+    fields = [F.lit(None).cast(f.dataType).alias(f.name) for f in INDEX_DOC_SCHEMA.fields if f.name != "doc_id"]
+    write_changes(repeated.select("*", *fields), path)
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
@@ -228,3 +232,24 @@ m AS (
 )
 SELECT title, image, year, rating, vote_count, plot, decade FROM d, range(d.n) t(i) WHERE d.n > 0
 """
+
+
+#: What the synchronised index stores of a document.
+_STORED = T.StructType([f for f in INDEX_DOC_SCHEMA.fields if f.name != "index_name"])
+
+
+def sync_stream_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stream index in line with the latest film states; return the changes made."""
+    path = f"{run_dir(spark, 'stream_index')}/{STREAM_INDEX}"
+    delivered = _docs(spark, folder).filter(F.col("index_name") == F.lit(STREAM_INDEX))
+    write_changes(delivered.select(*_STORED.fieldNames(), F.lit(False).alias("deleted")), path, "delivered")
+    return sync_index(upsert_latest_film_state(spark, folder), path)
+
+
+def sync_index(films: DataFrame, path: str) -> DataFrame:
+    """Make the index at ``path`` hold one document per film, equal to its state."""
+    spark = films.sparkSession
+    ensure_checkpoint_dir(spark)
+    changes = index_changes(films, read_documents(spark, path, _STORED)).checkpoint()
+    apply_changes(changes, path)
+    return changes

@@ -15,6 +15,7 @@ from reelflow.functions.messages import malformed_reason, parse_messages, parse_
 from reelflow.functions.records import fill_defaults, film_key, with_decade
 from reelflow.operators import rules as R
 from reelflow.operators.sequences import BUCKET_ROWS, fitted_time_bucket, offset_bucket, with_previous, with_running_max_before, with_running_sums
+from reelflow.operators.related import most_similar
 from reelflow.schema import DOCUMENT_FIELDS, RECORD_FIELDS, STREAM_INDEX
 from reelflow.sources import tables
 
@@ -342,6 +343,14 @@ def upsert_latest_film_state(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def related_films(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """The films whose plots are most closely related to each film's."""
+    films = upsert_latest_film_state(spark, folder).select("title_key", "year", "plot")
+    return most_similar(films, ["title_key", "year"], "plot", top).select(
+        "title_key", "year", "related_title_key", "related_year", "similarity"
+    )
+
+
 def top_rated_per_decade(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The ``top`` best-rated films of each decade, from the latest film states.
 

@@ -17,7 +17,7 @@ from reelflow.schema import DOCUMENT_FIELDS, STREAM_INDEX
 from reelflow.sinks.index import SearchIndex, document_id
 from reelflow.sources import tables
 from reelflow.storage import run_dir
-from reelflow.streaming import job, tables as kept
+from reelflow.streaming import corrections, job, silence, tables as kept
 from reelflow.streaming.repair import repair_rejected
 
 
@@ -170,3 +170,17 @@ def film_state_history(spark: SparkSession, folder: str) -> DataFrame:
     root = run_dir(spark, "film_history")
     kept.record_observations(topic_stream(spark, folder), root)
     return kept.write_history(spark, root)
+
+
+def silent_film_alerts(spark: SparkSession, folder: str, limit: dt.timedelta = silence.SILENCE) -> DataFrame:
+    """Every period in which a film was silent for too long, as known at the end of the topic."""
+    root = run_dir(spark, "film_sightings")
+    silence.watch_films(topic_stream(spark, folder), root, limit)
+    return silence.silent_periods(spark, root, limit)
+
+
+def corrected_rejections(spark: SparkSession, folder: str, patience: dt.timedelta = corrections.PATIENCE) -> DataFrame:
+    """Every rejected message with the valid one about the same film that came after it."""
+    root = run_dir(spark, "judged_messages")
+    corrections.record_judgements(topic_stream(spark, folder), root)
+    return corrections.find_corrections(spark, root, patience)

@@ -28,7 +28,7 @@ _OBSERVATION = (
 )
 
 
-def _append(rows: DataFrame, root: str, *partitions: str) -> None:
+def append_stream(rows: DataFrame, root: str, *partitions: str) -> None:
     """Add the stream's new rows to the Parquet table of ``root``, each exactly once."""
     writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{root}/_checkpoint")
     if partitions:
@@ -38,7 +38,7 @@ def _append(rows: DataFrame, root: str, *partitions: str) -> None:
 
 def archive_messages(stream: DataFrame, root: str) -> None:
     """Add new messages, unchanged, to the archive, each under the UTC day of its time."""
-    _append(stream.withColumn("day", utc_day("msg_time")), root, "day")
+    append_stream(stream.withColumn("day", utc_day("msg_time")), root, "day")
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +83,7 @@ def record_observations(stream: DataFrame, root: str) -> None:
     """Add what new valid messages say about their films to the log behind the history."""
     valid = validated_messages(stream).filter(F.col("valid") & ~F.col("title_was_null"))
     keyed = valid.withColumn("title_key", film_key("title"))
-    _append(keyed.select(*COORDS, "msg_time", "title_key", "year", *_STATE, "vote_count"), root)
+    append_stream(keyed.select(*COORDS, "msg_time", "title_key", "year", *_STATE, "vote_count"), root)
 
 
 def write_history(spark: SparkSession, root: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:

@@ -260,7 +260,8 @@ def test_deleted_duplicates_leave_the_index(spark, sf001):
     index = SearchIndex(tempfile.mkdtemp(prefix="index-"))
     for name in ("films_stream", "films_batch"):
         index.append(docs.filter(F.col("index_name") == name).drop("index_name"), name, "given")
-    IX.delete_duplicates(docs, index)
+    for name in ("films_stream", "films_batch"):
+        index.delete(IX.documents_to_delete(docs.filter(F.col("index_name") == name)), name, "repeats")
     kept = IX.distinct_documents(docs)
     for name in ("films_stream", "films_batch"):
         left = index.read(spark, name, docs.select("doc_id").schema)

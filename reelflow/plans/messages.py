@@ -16,6 +16,8 @@ from reelflow.functions.records import fill_defaults, film_key, with_decade
 from reelflow.operators import rules as R
 from reelflow.operators.sequences import BUCKET_ROWS, fitted_time_bucket, offset_bucket, with_previous, with_running_max_before, with_running_sums
 from reelflow.operators.related import most_similar
+from reelflow.operators.shifts import share_shifts
+from reelflow.operators.typos import close_pairs
 from reelflow.schema import DOCUMENT_FIELDS, RECORD_FIELDS, STREAM_INDEX
 from reelflow.sources import tables
 
@@ -253,6 +255,40 @@ def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+def rule_failure_shifts(spark: SparkSession, folder: str, penalty: float | None = None) -> DataFrame:
+    """When the share of messages failing each stream rule changed lastingly.
+
+    One row per rule and period between two changes, by UTC hours of producer time.
+    """
+    rules = R.stream_rules()
+    counts = validated_messages(_messages(spark, folder)).groupBy(hour_start("msg_time").alias("hour")).agg(
+        F.count("*").alias("messages"), *[F.count_if(r.violation()).alias(r.name) for r in rules]
+    )
+    rows = F.array(*[F.struct(F.lit(r.name).alias("rule"), F.col(r.name).alias("failed")) for r in rules])
+    periods = share_shifts(counts.select("hour", "messages", F.inline(rows)), "rule", "hour", penalty)
+    end = F.timestamp_micros(F.unix_micros("last") + HOUR_MICROS)
+    return periods.select("rule", F.col("first").alias("period_start"), end.alias("period_end"), "messages", "failed", "failure_share")
+
+
+def misspelled_titles(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
+    """Titles that may be typing errors of a more frequent one."""
+    from reelflow.storage import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    titles = parse_messages(_messages(spark, folder), keep=()).groupBy("title").agg(F.count("*").alias("n"))
+    keyed = titles.withColumn("title_key", film_key("title")).filter(F.col("title_key") != "")
+    counts = keyed.groupBy("title_key").agg(F.sum("n").alias("messages")).checkpoint()
+    pairs = close_pairs(counts, "title_key", max_distance)
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.select(F.col("title_key").alias(side), F.col("messages").alias(f"n_{side}")), side)
+    better = F.col("n_a") >= F.col("n_b")  # a is the first in code point order
+    pick = lambda first, a, b: F.when(first, F.col(a)).otherwise(F.col(b))
+    return pairs.select(
+        pick(better, "b", "a").alias("title_key"), pick(better, "n_b", "n_a").alias("messages"),
+        pick(better, "a", "b").alias("suggested_key"), pick(better, "n_a", "n_b").alias("suggested_messages"), "distance",
+    )
+
+
 def daily_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The six batch rules over the parsed (unfilled) messages, per UTC day."""
     rules = R.batch_rules()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelflow.functions.records import fill_defaults, film_key, with_decade
 from reelflow.operators import rules as R
+from reelflow.operators.dependencies import find_dependencies
 from reelflow.schema import DOCUMENT_FIELDS, RECORD_FIELDS
 from reelflow.sources import tables
 
@@ -441,3 +442,8 @@ WITH j AS (
 )
 SELECT * FROM j WHERE stream_valid <> batch_valid
 """
+
+
+def discover_record_rules(spark: SparkSession, folder: str, max_error: float = 0.1, min_share: float = 0.1) -> DataFrame:
+    """Which record fields determine which others in the snapshot table."""
+    return find_dependencies(tables.chart_records(spark, folder), list(RECORD_FIELDS), max_error, min_share)

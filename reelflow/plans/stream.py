@@ -17,7 +17,7 @@ from reelflow.schema import DOCUMENT_FIELDS, STREAM_INDEX
 from reelflow.sinks.index import SearchIndex, document_id
 from reelflow.sources import tables
 from reelflow.storage import run_dir
-from reelflow.streaming import corrections, job, silence, tables as kept
+from reelflow.streaming import corrections, job, ratings, silence, tables as kept
 from reelflow.streaming.repair import repair_rejected
 
 
@@ -184,3 +184,10 @@ def corrected_rejections(spark: SparkSession, folder: str, patience: dt.timedelt
     root = run_dir(spark, "judged_messages")
     corrections.record_judgements(topic_stream(spark, folder), root)
     return corrections.find_corrections(spark, root, patience)
+
+
+def rolling_rating_quantiles(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """How valid ratings were distributed over the last seven days, as of each day."""
+    root = run_dir(spark, "rating_summaries")
+    ratings.summarise_ratings(topic_stream(spark, folder), root)
+    return ratings.rolling_quantiles(spark, root, days)

@@ -290,10 +290,14 @@ def find_repeats(docs: DataFrame, path: str) -> DataFrame:
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    sign_paragraphs(docs).write.parquet(path)
-    signed = spark.read.parquet(path)
+    sign_paragraphs(docs).write.parquet(f"{path}/signed")
+    signed = spark.read.parquet(f"{path}/signed")
     groups = connected_components(similar_paragraphs(signed).checkpoint())
+    # Few passages recur.  Only ids are shuffled to find them, and only their rows go on.
+    again = signed.groupBy("id").count().filter("count > 1").select("id")
+    again.unionByName(groups.select(F.col("node").alias("id"))).distinct().write.parquet(f"{path}/recurring")
     rows = signed.select("doc_id", "paragraph", "word", "next_word", "id")
+    rows = rows.join(spark.read.parquet(f"{path}/recurring"), "id", "left_semi").checkpoint()
     texts = rows.groupBy("id").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "word")).alias("first"))
     texts = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").filter("n > 1 OR component IS NOT NULL")
     texts = texts.withColumn("group_id", F.coalesce("component", "id")).checkpoint()

@@ -6,8 +6,10 @@ says which shard holds which slot.  Rebalancing edits the map: it moves a few sl
 and writes a new version, and every other document stays where it is.
 
 A slot that outweighs a fair part of a shard (a text with very many copies) is
-opened: its documents are dealt by id over several parts, each with a shard of its
-own.  The map has one row per slot whatever the corpus, so it is broadcast.
+opened: its documents are dealt by id over several parts that are numbered side by side.
+They share a shard, so copies stay together, unless the slot is too large for any one
+shard; then each part has its own.  The map has one row per slot whatever the corpus, so
+it is broadcast.
 """
 
 from __future__ import annotations
@@ -83,7 +85,8 @@ def plan_slots(sized: DataFrame, n_shards: int, current: DataFrame | None = None
     spark = sized.sparkSession
     # At most SLOTS rows reach the driver here, and below SLOTS + n_shards / OPEN_ABOVE.
     totals = {r.slot: r.size for r in sized.groupBy("slot").agg(F.sum("size").alias("size")).collect()}
-    fair = max(1.0, sum(totals.values()) / n_shards * OPEN_ABOVE)
+    share = max(1.0, sum(totals.values()) / n_shards)
+    fair = max(1.0, share * OPEN_ABOVE)
     old = {(r.slot, i): s for r in current.collect() for i, s in enumerate(r.shards)} if current is not None else {}
     kept_parts: dict[int, int] = {}
     for slot, part in old:
@@ -97,7 +100,12 @@ def plan_slots(sized: DataFrame, n_shards: int, current: DataFrame | None = None
         .collect()
     )
     counts = {(r.slot, r.part): r.n for r in measured}
-    shard_of = balance({(r.slot, r.part): r.size for r in measured}, n_shards, old)
+    moves_with = {p: p if totals[p[0]] > share else (p[0], 0) for p in counts}
+    weights = dict.fromkeys(moves_with.values(), 0)
+    for r in measured:
+        weights[moves_with[r.slot, r.part]] += r.size
+    placed = balance(weights, n_shards, old)
+    shard_of = {part: placed[unit] for part, unit in moves_with.items()}
     before, offsets = [0] * n_shards, {}
     for part in sorted(counts):
         offsets[part] = before[shard_of[part]]
@@ -106,7 +114,8 @@ def plan_slots(sized: DataFrame, n_shards: int, current: DataFrame | None = None
     for slot in range(SLOTS):
         # Slots and parts without documents yet get a shard too, for later ones.
         own = [(slot, i) for i in range(parts.get(slot, kept_parts.get(slot, 1)))]
-        shards = [shard_of.get(p, old.get(p, n_shards) if old.get(p, n_shards) < n_shards else slot % n_shards) for p in own]
+        beside = placed.get((slot, 0), slot % n_shards)
+        shards = [shard_of.get(p, old[p] if old.get(p, n_shards) < n_shards and totals.get(slot, 0) > share else beside) for p in own]
         rows.append((slot, shards, [offsets.get(p, 0) for p in own]))
     return spark.createDataFrame(rows, MAP_SCHEMA)
 

@@ -141,8 +141,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, page_id: str = "
             F.lit(float(same == "block")).alias("block_probability"),
         )
     judged = _with_suffix_rates(judged, labelled, counts.n, counts.blocked / counts.n)
-    chosen = F.pmod(F.xxhash64("_url"), F.lit(counts.n)) < TRAINING_ROWS
-    training = judged.filter("label IS NOT NULL").filter(chosen).select("label", *FEATURES).coalesce(8).checkpoint()
+    # Each address once, so that repeated ones cannot crowd out the others or be left out together.
+    distinct = judged.filter("label IS NOT NULL").dropDuplicates(["_url"])
+    training = distinct.orderBy(F.xxhash64("_url")).limit(TRAINING_ROWS).select("label", *FEATURES).repartition(8).checkpoint()
     trees = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=20, stepSize=0.2, seed=1)
     model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(training)
     blocked = F.get(vector_to_array(F.col("probability")), F.lit(1))

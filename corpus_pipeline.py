@@ -8,7 +8,7 @@ lost executor costs part of one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reelflow.llm.decontamination import find_passages, is_contaminated
 from reelflow.llm.mixing import plan_mix, take_mix, with_levels
@@ -23,6 +23,11 @@ SHARDS = 24
 MIX_SHARE = 0.75
 
 
+def _whole(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some columns for an operator to work on, beside the documents with all of theirs, whatever their names."""
+    return docs.select(F.struct("*").alias("document"), *columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose toxicity score is below the threshold."""
     model = train(docs, read_table(spark, sf_dir, "labels"))
@@ -36,26 +41,27 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     for several texts.  Rows without a doc_id stay only where no other in the group has one.
     """
     path = run_dir(spark, "numbered_documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)  # stored, so that the numbers stay
+    numbered = _whole(docs, F.monotonically_increasing_id().alias("row"))
+    numbered.write.parquet(path)  # stored, so that the numbers stay
     rows = spark.read.parquet(path)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = group_near_copies(rows.select(order.alias("doc_id"), "text"))
-    dropped = groups.filter("doc_id._row != component_id._row").select("doc_id._row")
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    order = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "row")
+    groups = group_near_copies(rows.select(order.alias("doc_id"), "document.text"))
+    dropped = groups.filter("doc_id.row != component_id.row").select("doc_id.row")
+    return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that do not repeat the benchmark."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.filter(~is_contaminated(F.col("found"))).select(docs.columns)
+    found = find_passages(_whole(docs, "text"), read_table(spark, sf_dir, "benchmark"))
+    return found.filter(~is_contaminated(F.col("found"))).select("document.*")
 
 
 def take_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take the documents of a mix with target weights per kind of text, language and source."""
     ensure_checkpoint_dir(spark)
-    levels = with_levels(docs)
+    levels = with_levels(_whole(docs, "doc_id", "text", "lang", "source"))
     plan = plan_mix(levels.select("doc_id", "tokens", "domain", "lang", "source").checkpoint(), MIX_SHARE, max_epochs=1)
-    return take_mix(levels.filter("tokens > 0"), plan).select(docs.columns)
+    return take_mix(levels.filter("tokens > 0"), plan).select("document.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -68,11 +68,12 @@ def cross_products(x: np.ndarray) -> np.ndarray:
     rows, columns = x.shape
     digits = (shifted.T[None] >> np.arange(bits)[:, None, None] & 1).astype(np.uint8)
     packed = np.packbits(digits.reshape(bits * columns, rows), axis=1)
-    planes = np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
+    planes = np.ascontiguousarray(np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8)))).view(np.uint64)
     common = np.empty((len(planes), len(planes)), np.int64)
     for i, plane in enumerate(planes):
         common[i, i:] = common[i:, i] = np.bitwise_count(planes[i:] & plane).sum(axis=1, dtype=np.int64)
     place = np.array([1 << b for b in range(bits)], object if 2 * bits + rows.bit_length() > 62 else np.int64)
+    common = common.astype(place.dtype)
     by_place = common.reshape(bits, columns, bits, columns)
     products = sum(place[b] * place[c] * by_place[b, :, c, :] for b in range(bits) for c in range(bits))
     sums = sum(place[b] * common.diagonal().reshape(bits, columns)[b] for b in range(bits)).astype(object)

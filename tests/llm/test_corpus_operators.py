@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelflow.llm import decontamination, exact_dedup, mixing, paragraphs, repeats, sharding, simhash, texts
@@ -298,6 +299,39 @@ def test_shards_are_level_and_rebalance_moves_little(spark, docs, tmp_path):
     assert placed.columns == docs.columns + ["shard"] and placed.count() == docs.count()
 
 
+def test_copies_share_a_shard(spark, tmp_path):
+    made = [(i, f"text {i % 40} " * (1 + i % 40)) for i in range(300)]
+    placed = sharding.shard_documents(spark.createDataFrame(made, "doc_id long, text string"), 12, str(tmp_path / "map"))
+    assert placed.groupBy("text").agg({"shard": "min"}).count() == placed.select("text", "shard").distinct().count() == 40
+
+
+def test_few_addresses_repeated_often(spark):
+    # Made-up addresses: two with a rule, far more often than the trees take examples, and one without.
+    urls = ["https://a.org/x", "https://b.com/de/y", "https://c.net/z"]
+    pages = spark.range(60_000).select(F.col("id").alias("page_id"), F.element_at(F.array(*map(F.lit, urls)), (F.col("id") % 3 + 1).cast("int")).alias("url"))
+    verdicts = {(r.host, r.verdict) for r in url_filter.judge_urls(pages).select("host", "verdict").distinct().collect()}
+    assert {("a.org", "allow"), ("b.com", "block")} <= verdicts and len(verdicts) == 3
+
+
+def test_toxic_terms_in_batches_without_toxic_documents(spark):
+    made = [(f"plain words {i}", 0) for i in range(40)] + [(f"nasty vileness {i}", 1) for i in range(40)] + [("", 0)]
+    sample = spark.createDataFrame(made, "text string, toxic int").repartition(60)
+    assert "vile" in toxicity.choose_terms(sample)
+
+
+def test_pipeline_keeps_every_column(spark, sf0001):
+    extra = {name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in ("found", "tokens", "domain", "epoch", "_row", "row", "document")}
+    docs = texts.read_table(spark, sf0001, "documents").withColumns(extra)
+    given = {r.doc_id: r for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, sf0001)
+        assert kept.columns == docs.columns + ["shard"] * (name == "sharding")
+        rows = kept.select(docs.columns).collect()
+        assert rows and all(r == given[r.doc_id] for r in rows)
+        assert stage(spark, docs.limit(0), sf0001).count() == 0
+        docs = kept
+
+
 def test_hot_groups_join_like_others(spark):
     rows = spark.createDataFrame([(0,)] * 3000 + [(i,) for i in range(1, 1500)], "k long")
     groups = rows.groupBy("k").count()

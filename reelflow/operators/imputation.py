@@ -18,15 +18,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from reelflow.storage import ensure_checkpoint_dir
+
 
 def fit(training: DataFrame) -> dict[str, DataFrame]:
     """Group means from rows with ``title_key``, ``year``, ``decade`` and a
-    usable ``rating``."""
+    usable ``rating``.
+
+    The rows are read once, for the sums per film; the wider means come from these.
+    """
+    ensure_checkpoint_dir(training.sparkSession)
     usable = training.filter(F.col("rating").isNotNull() & ~F.isnan("rating"))
-    film = usable.groupBy("title_key", "year").agg(F.avg("rating").alias("film_mean"), F.count("*").alias("film_n"))
-    dec = usable.groupBy("decade").agg(F.avg("rating").alias("decade_mean"))
-    overall = usable.agg(F.avg("rating").alias("global_mean"))
-    return {"film": film, "decade": dec, "global": overall}
+    films = usable.groupBy("title_key", "year", "decade").agg(F.sum("rating").alias("total"), F.count("*").alias("n")).checkpoint()
+
+    def means(name: str, *by: str) -> DataFrame:
+        return films.groupBy(*by).agg((F.sum("total") / F.sum("n")).alias(name))
+
+    return {"film": means("film_mean", "title_key", "year"), "decade": means("decade_mean", "decade"), "global": means("global_mean")}
 
 
 def predict(rows: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
@@ -43,5 +51,5 @@ def predict(rows: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
     )
     pred = F.coalesce("film_mean", "decade_mean", "global_mean")
     return joined.withColumn("predicted_rating", F.round(pred, 1)).withColumn("basis", basis).drop(
-        "film_mean", "film_n", "decade_mean", "global_mean"
+        "film_mean", "decade_mean", "global_mean"
     )

@@ -508,35 +508,32 @@ def film_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     film key once, and links its film-key value to its image value.  The
     component search runs on the graph of those attribute values, and the
     messages join back once, on their combination, to take their cluster's
-    smallest member.  A node with neither a year nor an image is a cluster
+    smallest member; those of a hot film do so where they are.  A node with neither a year nor an image is a cluster
     of its own.
     """
     from reelflow.operators.components import connected_components
+    from reelflow.operators.joins import join_by_share
     from reelflow.storage import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    parsed = parse_messages(_messages(spark, folder), keep=tuple(COORDS)).select(*COORDS, "title", "year", "image")
+    titled = parse_messages(_messages(spark, folder), keep=tuple(COORDS)).filter(F.col("title").isNotNull())
+    # Inside a struct a null equals a null, so messages without a year or an image combine like others.
+    parsed = titled.select(*COORDS, F.struct("title", "year", "image").alias("combo")).checkpoint()
     member = F.struct(*COORDS)
-    combos = parsed.filter(F.col("title").isNotNull()).groupBy("title", "year", "image").agg(F.min(member).alias("_min"))
-    keyed = combos.withColumn("title_key", film_key("title")).filter(F.col("title_key") != "")
-    film_attr = F.when(F.col("year").isNotNull(), F.concat(F.lit("f\u0000"), F.col("title_key"), F.lit("\u0000"), F.col("year").cast("string")))
-    image_attr = F.when(F.col("image").isNotNull() & (F.col("image") != ""), F.concat(F.lit("i\u0000"), F.col("image")))
-    attrs = keyed.select("title", "year", "image", "_min", film_attr.alias("fa"), image_attr.alias("ia")).checkpoint(eager=True)
+    combos = parsed.groupBy("combo").agg(F.min(member).alias("_min"), F.count("*").alias("_n"))
+    keyed = combos.withColumn("title_key", film_key(F.col("combo.title"))).filter(F.col("title_key") != "")
+    year, image = F.col("combo.year"), F.col("combo.image")
+    film_attr = F.when(year.isNotNull(), F.concat(F.lit("f\u0000"), F.col("title_key"), F.lit("\u0000"), year.cast("string")))
+    image_attr = F.when(image.isNotNull() & (image != ""), F.concat(F.lit("i\u0000"), image))
+    attrs = keyed.select("combo", "_min", "_n", film_attr.alias("fa"), image_attr.alias("ia")).checkpoint(eager=True)
 
     edges = attrs.filter(F.col("fa").isNotNull() & F.col("ia").isNotNull()).select(F.col("fa").alias("u"), F.col("ia").alias("v")).distinct()
     comps = connected_components(edges)
     placed = attrs.withColumn("_attr", F.coalesce("fa", "ia")).join(comps.withColumnRenamed("node", "_attr"), "_attr", "left")
     labelled = placed.withColumn("_comp", F.coalesce(F.col("component"), F.col("_attr")))
     smallest = labelled.filter(F.col("_comp").isNotNull()).groupBy("_comp").agg(F.min("_min").alias("_cmin"))
-    clusters = labelled.join(smallest, "_comp", "left").select(
-        F.col("title").alias("_t"), F.col("year").alias("_y"), F.col("image").alias("_i"), "_cmin"
-    )
-    same = (
-        (parsed["title"] == clusters["_t"])
-        & parsed["year"].eqNullSafe(clusters["_y"])
-        & parsed["image"].eqNullSafe(clusters["_i"])
-    )
-    joined = parsed.join(clusters, same)
+    clusters = labelled.join(smallest, "_comp", "left").select("combo", "_n", "_cmin").checkpoint()
+    joined = join_by_share(parsed, clusters, ["combo"], "_n", parsed.count())
     cluster = F.coalesce(F.col("_cmin"), member)
     return joined.select(
         *COORDS,
@@ -554,16 +551,20 @@ def impute_missing_rating(spark: SparkSession, folder: str) -> DataFrame:
     The model learns from valid observations in the topic and the snapshot
     table (see ``operators.imputation``).  Output: coordinates, title_key,
     year, decade, predicted_rating, basis.
+
+    Both sides need the same few columns of each message, which are
+    checkpointed so that the topic is parsed once.
     """
     from reelflow.operators import imputation
+    from reelflow.storage import ensure_checkpoint_dir
 
-    parsed = parse_messages(_messages(spark, folder))
-    rules = [r for r in R.stream_rules() if r.name != "rating"]
-    keyed = with_decade(parsed).withColumn("title_key", film_key("title"))
-    missing = keyed.filter(
-        (F.col("rating").isNull() | F.isnan("rating")) & F.col("title").isNotNull() & R.is_valid(rules)
-    )
-    train_stream = _keyed_valid(spark, folder).select("title_key", "year", "decade", "rating")
+    ensure_checkpoint_dir(spark)
+    of_rating = [r for r in R.stream_rules() if r.name == "rating"]
+    others = [r for r in R.stream_rules() if r.name != "rating"]
+    usable = with_decade(parse_messages(_messages(spark, folder))).filter(F.col("title").isNotNull() & R.is_valid(others))
+    keyed = usable.withColumn("title_key", film_key("title")).select(*COORDS, "title_key", "year", "decade", "rating").checkpoint()
+    missing = keyed.filter(F.col("rating").isNull() | F.isnan("rating"))
+    train_stream = keyed.filter(R.is_valid(of_rating)).select("title_key", "year", "decade", "rating")
     records = tables.chart_records(spark, folder)
     train_snapshot = with_decade(records).withColumn("title_key", film_key("title")).filter(
         F.col("rating").between(1.0, 10.0) & F.col("title_key").isNotNull() & (F.col("title_key") != "")

@@ -242,7 +242,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs = _stored(_anchor_runs(texts))
     again = runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
     runs = join_groups(runs, again.checkpoint(), ["anchor"], "n", runs.count()).drop("n")
-    by_doc = runs.groupBy("doc").agg(F.collect_list(F.struct("anchor", "place", "first", "last")).alias("runs"))
+    # Rows that repeat a document have equal runs; each row gets them once.
+    by_doc = runs.groupBy("doc").agg(F.collect_set(F.struct("anchor", "place", "first", "last")).alias("runs"))
     before = F.expr("substring(text, int(run.first) + 1, int(run.place - run.first))")
     after = F.expr(f"substring(text, int(run.place) + {ANCHOR} + 1, int(run.last - run.place) + {LENGTH - ANCHOR})")
     pieces = (

@@ -112,6 +112,24 @@ def test_common_passages_make_small_groups(spark, monkeypatch):
     assert 1 < max(sizes) <= 8
 
 
+def test_repeated_rows_cost_in_proportion(spark, monkeypatch):
+    sizes, store, largest = [], repeats._stored, {}
+
+    def stored(rows):
+        table = store(rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(repeats, "_stored", stored)
+    text = _words(random.Random(9), 300)
+    for copies in (5, 20):
+        sizes.clear()
+        got = repeats.remove_repeats(spark.createDataFrame([(1, text)] * copies, "doc_id long, text string")).collect()
+        assert [(r.n_removed, r.n_spans) for r in got] == [(len(text.encode()), 1)] * copies
+        largest[copies] = max(sizes)
+    assert largest[20] == 4 * largest[5]
+
+
 def test_near_copies(docs, empty, rows):
     prints = {i: simhash.fingerprint((t or "").encode()) for i, t, *_ in rows}
     for i, text, *_ in rows[:5]:

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from reelflow.llm.texts import join_groups, read_table
 from reelflow.operators.components import connected_components
@@ -255,10 +255,11 @@ def _unmet_members(large: DataFrame, links: DataFrame) -> DataFrame:
 
 def similar_paragraphs(signed: DataFrame) -> DataFrame:
     """Links (u, v) that connect the ids of different paragraphs that are similar."""
+    # Most buckets have one member.  They are left out where they are found, so bands are shuffled once.
     banded = signed.select("id", F.explode("bands").alias("key")).repartition("key").dropDuplicates(["key", "id"])
+    banded = banded.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1").checkpoint()
     buckets = (
-        banded.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("lead"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"))
-        .filter("n > 1")
+        banded.groupBy("key", "n").agg(F.min("id").alias("lead"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"))
         .groupBy("n", "lead", "members").agg(F.min("key").alias("key"))
         .withColumn("parts", F.ceil(F.col("n") / PART_MEMBERS).cast("int"))
         .select("key", "n", "lead", "parts").checkpoint()
@@ -267,7 +268,7 @@ def similar_paragraphs(signed: DataFrame) -> DataFrame:
     part = F.when(shared, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("id", "key"), F.col("parts")).cast("int"))
     )
-    members = banded.join(buckets, "key").select("key", F.explode(part).alias("part"), "id").checkpoint()
+    members = banded.drop("n").join(buckets, "key").select("key", F.explode(part).alias("part"), "id").checkpoint()
     sets = signed.filter("shingles IS NOT NULL").select("id", "shingles")
     sets = sets.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     links = _link_parts(members, sets)

@@ -44,6 +44,8 @@ SEGMENT_WORDS, SEGMENT_ROW = 24, 16
 PART_MEMBERS = 10_000
 #: Members of a large bucket that join all of its parts, about.
 SHARED_MEMBERS = 50
+#: Ids that are sent to all tasks at most (8 bytes each); beyond that, rows are shuffled to find theirs.
+SENT_IDS = 2_000_000
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 2**63, BANDS * BAND_VALUES, dtype=np.uint64) | np.uint64(1)
@@ -253,6 +255,11 @@ def _unmet_members(large: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(buckets), "key").select("key", F.explode(tasks).alias("part"), "id")
 
 
+def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is among distinct ``ids``, which are stored already."""
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "id", "left_semi")
+
+
 def similar_paragraphs(signed: DataFrame) -> DataFrame:
     """Links (u, v) that connect the ids of different paragraphs that are similar."""
     # Most buckets have one member.  They are left out where they are found, so bands are shuffled once.
@@ -270,7 +277,7 @@ def similar_paragraphs(signed: DataFrame) -> DataFrame:
     )
     members = banded.drop("n").join(buckets, "key").select("key", F.explode(part).alias("part"), "id").checkpoint()
     sets = signed.filter("shingles IS NOT NULL").select("id", "shingles")
-    sets = sets.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    sets = _with_ids(sets, members.select("id").distinct().checkpoint()).dropDuplicates(["id"])
     links = _link_parts(members, sets)
     large = buckets.filter("parts > 1")
     if large.isEmpty():
@@ -298,7 +305,7 @@ def find_repeats(docs: DataFrame, path: str) -> DataFrame:
     again = signed.groupBy("id").count().filter("count > 1").select("id")
     again.unionByName(groups.select(F.col("node").alias("id"))).distinct().write.parquet(f"{path}/recurring")
     rows = signed.select("doc_id", "paragraph", "word", "next_word", "id")
-    rows = rows.join(spark.read.parquet(f"{path}/recurring"), "id", "left_semi").checkpoint()
+    rows = _with_ids(rows, spark.read.schema("id long").parquet(f"{path}/recurring")).checkpoint()
     texts = rows.groupBy("id").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "word")).alias("first"))
     texts = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").filter("n > 1 OR component IS NOT NULL")
     texts = texts.withColumn("group_id", F.coalesce("component", "id")).checkpoint()

@@ -31,6 +31,7 @@ from reelflow.plans.messages import COORDS, hour_start, validated_messages
 from reelflow.schema import DOCUMENT_FIELDS, MESSAGE_SCHEMA, RECORD_FIELDS, STREAM_INDEX
 from reelflow.sinks.index import SearchIndex, document_id
 from reelflow.storage import read_if_present
+from reelflow.streaming.levels import merge_batch, read_merged
 
 
 @dataclass(frozen=True)
@@ -145,7 +146,7 @@ def process_batch(batch: DataFrame, batch_id: int, outputs: StreamOutputs, last_
         )
         hourly.write.mode("overwrite").parquet(f"{outputs.hourly_counts}/batch_id={batch_id}")
 
-        film_state_partial(judged).write.mode("overwrite").parquet(f"{outputs.film_state}/batch_id={batch_id}")
+        merge_batch(film_state_partial(judged), batch_id, outputs.film_state, merge_film_states)
 
         counts = batch.sparkSession.createDataFrame(
             [(int(totals["valid"]), int(totals["invalid"]))], "valid bigint, invalid bigint"
@@ -169,23 +170,17 @@ def film_state_partial(judged: DataFrame) -> DataFrame:
     latest = F.max(F.struct("msg_time", "msg_partition", "msg_offset", *_STATE))
     titled = judged.filter(F.col("valid") & ~F.col("title_was_null"))
     per_title = titled.groupBy("title", "year").agg(latest.alias("l"), F.count("*").alias("n"))
-    keyed = per_title.withColumn("title_key", film_key("title"))
-    return keyed.groupBy("title_key", "year").agg(F.max("l").alias("l"), F.sum("n").alias("n"))
+    return merge_film_states(per_title.withColumn("title_key", film_key("title")))
 
 
-def read_film_state(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
-    """The keyed film table: every batch's partial state merged.
+def merge_film_states(states: DataFrame) -> DataFrame:
+    """One row per film: its latest message ``l``, whatever batch that came in, and its message count ``n``."""
+    return states.groupBy("title_key", "year").agg(F.max("l").alias("l"), F.sum("n").alias("n"))
 
-    The latest message wins whatever batch it arrived in, so a late message
-    never overwrites a newer state, and because each batch's partial is
-    replaced on replay, re-running changes nothing.
-    """
-    parts = read_if_present(
-        lambda: spark.read.option("basePath", outputs.film_state).parquet(outputs.film_state + "/batch_id=*")
-    )
-    if parts is not None:
-        parts = parts.groupBy("title_key", "year").agg(F.max("l").alias("l"), F.sum("n").alias("n"))
-    return film_rows(parts, spark)
+
+def read_film_state(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
+    """The keyed film table that the job has merged its batches into."""
+    return film_rows(read_merged(spark, outputs.film_state, merge_film_states), spark)
 
 
 def film_rows(films: DataFrame | None, spark: SparkSession) -> DataFrame:

@@ -17,7 +17,8 @@ from reelflow.operators.sequences import BUCKET_ROWS, fitted_time_bucket, with_p
 from reelflow.plans.messages import COORDS, utc_day, validated_messages
 from reelflow.schema import MESSAGE_SCHEMA
 from reelflow.storage import new_run_id, read_if_present
-from reelflow.streaming.job import film_rows, film_state_partial
+from reelflow.streaming.job import film_rows, film_state_partial, merge_film_states
+from reelflow.streaming.levels import merge_batch, read_merged
 
 #: The order of a film's messages.
 _ORDER = ["msg_time", "msg_partition", "msg_offset", "topic"]
@@ -49,19 +50,8 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_films(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Merge one micro-batch of messages into the film table.
-
-    The table has two folders.  Each batch reads the table that the batch before left
-    in one and writes the merged table to the other, so a batch that is run again
-    starts from the same table, and no message counts twice.
-    """
-    spark = batch.sparkSession
-    films = film_state_partial(validated_messages(batch))
-    before = read_if_present(lambda: spark.read.parquet(f"{root}/films-{(batch_id - 1) % 2}")) if batch_id else None
-    if before is not None:
-        films = films.unionByName(before.drop("version"))
-    merged = films.groupBy("title_key", "year").agg(F.max("l").alias("l"), F.sum("n").alias("n"))
-    merged.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{root}/films-{batch_id % 2}")
+    """Merge one micro-batch of messages into the film table."""
+    merge_batch(film_state_partial(validated_messages(batch)), batch_id, f"{root}/films", merge_film_states)
 
 
 def update_films(stream: DataFrame, root: str) -> None:
@@ -72,11 +62,7 @@ def update_films(stream: DataFrame, root: str) -> None:
 
 def read_films(spark: SparkSession, root: str) -> DataFrame:
     """The film table: the latest valid state of each film and its number of messages."""
-    stored = read_if_present(lambda: spark.read.parquet(f"{root}/films-*"))
-    if stored is None:
-        return film_rows(None, spark)
-    version = stored.agg(F.max("version")).first()[0]
-    return film_rows(stored.filter(F.col("version") == F.lit(version)), spark)
+    return film_rows(read_merged(spark, f"{root}/films", merge_film_states), spark)
 
 
 def record_observations(stream: DataFrame, root: str) -> None:

@@ -7,7 +7,8 @@ match always covers whole words, and its place leads back to the original text.
 
 The benchmark is small beside the corpus and is broadcast in parts of checked size;
 a larger one takes further passes.  Inside a task, one automaton at a time is held,
-built from a bounded share of the part.
+built from a bounded share of the part.  Where a part needs several, each is built once
+for all texts that the task holds, not once for each batch of rows.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ WINDOW_WORDS = 13
 #: Benchmark text that is broadcast at a time, and that one automaton is built from.
 PART_BYTES = 64_000_000
 AUTOMATON_BYTES = 1_000_000
+#: Document text that a task holds while its automata read it one after another, about.
+HELD_BYTES = 32_000_000
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -109,6 +112,21 @@ def _blocks(items: list[tuple[str, bytes]]) -> list[list[tuple[str, bytes]]]:
     return blocks
 
 
+def _held(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[tuple[list, list, list]]:
+    """Texts, word ranges and items found so far of about HELD_BYTES of text at a time."""
+    texts, ranges, found, size = [], [], [], 0
+    for batch, items_before, passages_before in batches:
+        texts += list(batch)
+        ranges += [[(p["word"], p["next_word"]) for p in before] for before in passages_before]
+        found += map(set, items_before)
+        size += sum(map(len, batch))
+        if size >= HELD_BYTES:
+            yield texts, ranges, found
+            texts, ranges, found, size = [], [], [], 0
+    if texts:
+        yield texts, ranges, found
+
+
 def _search_part(items: Broadcast):
     """A column function that adds what one part of the benchmark shares with each text."""
 
@@ -116,19 +134,19 @@ def _search_part(items: Broadcast):
     def search(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         blocks = _blocks(items.value)
         windows = Windows(blocks[0])
-        for texts, items_before, passages_before in batches:
-            words = [words_of(t) for t in texts]
-            ranges = [[(p["word"], p["next_word"]) for p in before] for before in passages_before]
-            found = [set(before) for before in items_before]
+        for texts, ranges, found in _held(batches):
+            n_words = [0] * len(texts)
             for block in blocks:
                 if len(blocks) > 1:
                     windows = Windows(block)
-                for k, sequence in enumerate(words):
-                    more, ids = windows.search(sequence)
+                for k, text in enumerate(texts):
+                    words = words_of(text)
+                    n_words[k] = len(words)
+                    more, ids = windows.search(words)
                     ranges[k] = _merged(ranges[k] + more)
                     found[k] |= ids
             yield pd.DataFrame({
-                "n_words": [len(w) for w in words],
+                "n_words": n_words,
                 "items": [sorted(ids) for ids in found],
                 "passages": [_passages(t, r) for t, r in zip(texts, ranges)],
             })

@@ -47,3 +47,19 @@ def test_copies_odd_texts_and_blocks(spark, monkeypatch):
     got = related.most_similar(spark.createDataFrame(rows, "id int, text string"), ["id"], "text", top=4)
     _check([tuple(r) for r in got.collect()], dict(rows), 4)
     assert related.most_similar(spark.createDataFrame([], "id int, text string"), ["id"], "text").count() == 0
+
+
+def test_each_comparison_is_bounded(spark, monkeypatch):
+    """Texts that all share their words are still compared in small parts, each in a task of its own."""
+    monkeypatch.setattr(related, "BLOCK", 10)
+    monkeypatch.setattr(related, "WORDS", 2)
+    met, meetings = [], related._meetings
+    monkeypatch.setattr(related, "_meetings", lambda *a: met.append(meetings(*a)) or met[-1])
+    rng = random.Random(5)
+    rows = [(i, f"w{i} w{i % 7} " + " ".join(rng.choices("abcdef", k=6))) for i in range(60)]
+    got = related.most_similar(spark.createDataFrame(rows, "id int, text string"), ["id"], "text", top=3)
+    _check([tuple(r) for r in got.collect()], dict(rows), 3)
+    own, across = met
+    assert (own.rdd.getNumPartitions(), across.rdd.getNumPartitions()) == (7, 7 * 6)
+    sizes = [r["count"] for r in across.groupBy("from", "to").count().collect()]
+    assert len(sizes) == 7 * 6 and max(sizes) < 60
